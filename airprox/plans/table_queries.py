@@ -8,6 +8,8 @@ pair or term lookups default to the busiest pair found in the data itself.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from airprox.operators.proximity import close_pairs as measure_pairs
 from airprox.operators.proximity import near_airports
 from airprox.plans.detection import close_pairs_of, detect_encounters
 from airprox.schemas import POSITION_COLUMNS
+from airprox.session import checkpoint_dir
+from airprox.sources.export import read_json, write_json
 from airprox.sources.tables import archive_encounters, read_table, reports_from_feed
 
 # Map point and day used when no parameters are given: the busiest airport
@@ -219,6 +223,21 @@ def report_rows(spark: SparkSession, root: str, lat: float = DEFAULT_LAT, lon: f
     return present.report_rows(area_pairs_day(spark, root, lat, lon, day), prefix)
 
 
+def result_json_export(
+    spark: SparkSession, root: str, lat: float = DEFAULT_LAT, lon: float = DEFAULT_LON, day: str = DEFAULT_DAY,
+    out: str | None = None,
+) -> DataFrame:
+    """Write the area result as JSON Lines (nulls kept) and read it back.
+
+    By default the files go to a fresh folder under the session's
+    checkpoint folder.
+    """
+    result = area_pairs_day(spark, root, lat, lon, day)
+    path = out or f"{checkpoint_dir(spark).rstrip('/')}/exports/area-{uuid.uuid4().hex[:8]}"
+    write_json(result, path)
+    return read_json(spark, path, result.schema)
+
+
 def nearest_pairs(spark: SparkSession, root: str) -> DataFrame:
     return summaries.nearest_pairs(stored(spark, root))
 
