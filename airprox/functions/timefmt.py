@@ -35,13 +35,13 @@ def snapshot_ts_of(name: Column, anchored: bool = True) -> Column:
     valid = (
         (folder == day)
         & (F.date_format(date, "yyyy-MM-dd") == day)
-        & (hh.cast("int") < 24)
-        & (mm.cast("int") < 60)
+        & (hh.try_cast("int") < 24)
+        & (mm.try_cast("int") < 60)
     )
     ts = (
         F.unix_date(date).cast("long") * SECONDS_PER_DAY
-        + hh.cast("long") * 3600
-        + mm.cast("long") * 60
+        + hh.try_cast("long") * 3600
+        + mm.try_cast("long") * 60
     )
     return F.when(valid, ts)
 
