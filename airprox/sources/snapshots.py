@@ -65,6 +65,16 @@ def read_day_reports(spark: SparkSession, root: str, day: str) -> DataFrame:
     return unnest_reports(read_snapshots(spark, day_glob(root, day)))
 
 
+def list_files(spark: SparkSession, glob: str) -> list[tuple[str, int]]:
+    """(path, length) of the files matching a glob, from the file system's
+    metadata only; one day holds at most 1,440 minute files."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(glob)
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(pattern) or []
+    return [(st.getPath().toString(), int(st.getLen())) for st in statuses if st.isFile()]
+
+
 def audit_day(spark: SparkSession, root: str, day: str) -> DataFrame:
     """One status per expected minute of a UTC day, 1,440 rows.
 
@@ -81,11 +91,8 @@ def audit_day(spark: SparkSession, root: str, day: str) -> DataFrame:
         (F.lit(start) + F.col("id") * 60).alias("snapshot_ts")
     ).withColumn("file_name", minute_file_name(F.col("snapshot_ts")))
 
-    listed = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.json")
-        .load(glob)
-        .select(snapshot_ts_of(F.col("path"), anchored=False).alias("snapshot_ts"), F.col("length"))
+    listed = spark.createDataFrame(list_files(spark, glob), "path string, length long").select(
+        snapshot_ts_of(F.col("path"), anchored=False).alias("snapshot_ts"), F.col("length")
     )
     parsed = read_snapshots(spark, glob).select(
         "snapshot_ts",
