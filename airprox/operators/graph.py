@@ -22,6 +22,12 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _keep(df: DataFrame, round_no: int) -> DataFrame:
+    """Materialise one round in the checkpoint folder, so each round starts
+    from stored labels and a lost executor never replays earlier rounds."""
+    return _cut(df)
+
+
 def connected_components(edges: DataFrame, group: list[str] | None = None, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the least node of its connected component.
 
@@ -42,7 +48,7 @@ def connected_components(edges: DataFrame, group: list[str] | None = None, src:
     both = _cut(both)
     labels = _cut(both.groupBy(*group, "u").agg(F.least(F.min("v"), F.col("u")).alias("label")))
 
-    for _ in range(MAX_ROUNDS):
+    for round_no in range(MAX_ROUNDS):
         # Least label seen among the neighbours.
         seen = both.join(labels.withColumnRenamed("u", "v").withColumnRenamed("label", "nl"), [*group, "v"]).groupBy(
             *group, "u"
@@ -60,7 +66,7 @@ def connected_components(edges: DataFrame, group: list[str] | None = None, src:
         jumped = merged.join(parent, [*group, "new"], "left").select(
             *group, "u", "label", F.least("new", F.coalesce("jump", "new")).alias("new")
         )
-        jumped = _cut(jumped)
+        jumped = _keep(jumped, round_no)
         if jumped.where(F.col("new") != F.col("label")).limit(1).count() == 0:
             return jumped.select(*group, F.col("u").alias("node"), F.col("new").alias("component"))
         labels = jumped.select(*group, "u", F.col("new").alias("label"))
@@ -77,11 +83,11 @@ def chain_roots(nodes: DataFrame, keys: list[str], node: str, parent: str) -> Da
     """
     cur = nodes.select(*keys, F.col(node).alias("n"), F.col(parent).alias("p"))
     cur = _cut(cur)
-    for _ in range(MAX_ROUNDS):
+    for round_no in range(MAX_ROUNDS):
         nxt = cur.join(
             cur.select(*keys, F.col("n").alias("p"), F.col("p").alias("pp")), [*keys, "p"], "left"
         ).select(*keys, "n", "p", F.coalesce("pp", "p").alias("pp"))
-        nxt = _cut(nxt)
+        nxt = _keep(nxt, round_no)
         if nxt.where(F.col("pp") != F.col("p")).limit(1).count() == 0:
             return nxt.select(*keys, F.col("n").alias(node), F.col("pp").alias("root"))
         cur = nxt.select(*keys, "n", F.col("pp").alias("p"))

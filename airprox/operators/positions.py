@@ -116,7 +116,18 @@ def clean_positions(points: DataFrame, min_alt_ft: int = DEFAULT.min_alt_ft) ->
     return points.where(cond)
 
 
+def by_second(points: DataFrame, per_file: bool = True) -> DataFrame:
+    """Hash-partition points by their second (and file).
+
+    This one shuffle serves both the per-second dedup and the grid self-join
+    (whose keys start with the same columns), so neither needs its own.
+    """
+    keys = ["snapshot_ts", "pos_time"] if per_file else ["pos_time"]
+    return points.repartition(*keys)
+
+
 def positions(reports: DataFrame, zero_is_null: bool = True, per_file: bool = True, min_alt_ft: int = DEFAULT.min_alt_ft) -> DataFrame:
-    """Reports to clean positions: complete, decoded, deduplicated, filtered."""
-    points = decode_trails(complete_reports(reports), zero_is_null=zero_is_null)
+    """Reports to clean positions: complete, decoded, deduplicated, filtered,
+    partitioned by second for pairing."""
+    points = by_second(decode_trails(complete_reports(reports), zero_is_null=zero_is_null), per_file)
     return clean_positions(first_point_per_second(points, per_file=per_file), min_alt_ft).select(*POSITION_COLUMNS)
