@@ -192,6 +192,27 @@ def near_airports(
     )
 
 
+def airport_exclusions(
+    pairs: DataFrame,
+    airports: DataFrame,
+    box_deg: float = DEFAULT.airport_box_deg,
+    max_height_ft: float = DEFAULT.airport_max_height_ft,
+) -> DataFrame:
+    """Per airport: the close pairs it explains away, the aircraft involved
+    on side a, the closest such pair and the lowest and highest height of
+    side a above the field. Every measure aggregates partially, so a busy
+    airport is reduced in each task before the shuffle."""
+    joined = _airport_join(pairs, airports, "inner", box_deg, max_height_ft)
+    height = F.col("alt_a") - F.col("airport_elevation")
+    return joined.groupBy("airport_id", "ident").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_distinct("icao_a").alias("aircraft"),
+        F.min("distance_km").alias("min_distance_km"),
+        F.min(height).alias("min_height_ft"),
+        F.max(height).alias("max_height_ft"),
+    )
+
+
 def with_event_date(pairs: DataFrame) -> DataFrame:
     """Adds ``event_date``, the UTC date of the encounter second."""
     return pairs.withColumn("event_date", utc_date(F.col("pos_time")))

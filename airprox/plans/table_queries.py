@@ -20,7 +20,7 @@ from airprox.operators.positions import clean_positions, complete_reports, decod
 from airprox.operators.proximity import airport_matches as match_airports
 from airprox.operators.proximity import candidate_pairs as pair_candidates
 from airprox.operators.proximity import close_pairs as measure_pairs
-from airprox.operators.proximity import near_airports
+from airprox.operators.proximity import airport_exclusions, near_airports
 from airprox.plans.detection import close_pairs_of, detect_encounters
 from airprox.schemas import POSITION_COLUMNS
 from airprox.session import checkpoint_dir
@@ -129,6 +129,12 @@ def airport_excluded_encounters(spark: SparkSession, root: str) -> DataFrame:
     return near_airports(close_pairs_of(reports(spark, root)), airports(spark, root))
 
 
+def airport_exclusion_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per airport, the close pairs it explained away; for tuning the
+    airport box and height."""
+    return airport_exclusions(close_pairs_of(reports(spark, root)), airports(spark, root))
+
+
 def minute_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Per minute file: reports, complete reports, aircraft, trail points,
     clean positions and encounters; zero where nothing qualifies."""

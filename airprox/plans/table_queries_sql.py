@@ -171,6 +171,13 @@ SELECT snapshot_ts, pos_time, icao_a, icao_b, alt_a, distance_km, count(*) AS ma
        alt_a - arg_min(airport_elevation, (km, airport_id)) AS height_ft
 FROM matched GROUP BY snapshot_ts, pos_time, icao_a, icao_b, alt_a, distance_km"""
 
+AIRPORT_EXCLUSION_COUNTS_SQL = "WITH " + _detection() + f"""
+SELECT ap.airport_id, ap.ident, count(*) AS pairs, count(DISTINCT p.icao_a) AS aircraft,
+       min(p.distance_km) AS min_distance_km, min(p.alt_a - ap.airport_elevation) AS min_height_ft,
+       max(p.alt_a - ap.airport_elevation) AS max_height_ft
+FROM close_pairs p JOIN usable_airports ap ON {_near()}
+GROUP BY ap.airport_id, ap.ident"""
+
 MINUTE_TRAFFIC_SQL = "WITH " + _detection() + f""",
 enc AS ({_encounters_select()}),
 per_file AS (
@@ -516,6 +523,7 @@ REFERENCE_SQL = {
     "encounters_global_scope": ENCOUNTERS_GLOBAL_SCOPE_SQL,
     "encounters_keep_zero": ENCOUNTERS_KEEP_ZERO_SQL,
     "airport_excluded_encounters": AIRPORT_EXCLUDED_ENCOUNTERS_SQL,
+    "airport_exclusion_counts": AIRPORT_EXCLUSION_COUNTS_SQL,
     "minute_traffic": MINUTE_TRAFFIC_SQL,
     "aircraft_tracks": AIRCRAFT_TRACKS_SQL,
     "pair_full_track": PAIR_FULL_TRACK_SQL,
