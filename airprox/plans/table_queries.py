@@ -21,6 +21,7 @@ from airprox.operators.proximity import airport_matches as match_airports
 from airprox.operators.proximity import candidate_pairs as pair_candidates
 from airprox.operators.proximity import close_pairs as measure_pairs
 from airprox.operators.proximity import airport_exclusions, near_airports
+from airprox.plans import archive_store
 from airprox.plans.detection import close_pairs_of, detect_encounters
 from airprox.schemas import POSITION_COLUMNS
 from airprox.session import checkpoint_dir
@@ -357,5 +358,8 @@ def approx_partner_counts(spark: SparkSession, root: str) -> DataFrame:
     return arc.approx_partner_counts(archive(spark, root))
 
 
-def archive_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return arc.dedup_archive(archive(spark, root))
+def archive_dedup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rewrite the archive without repeated rows into a new store (by
+    default a fresh folder under the checkpoint folder) and read it back."""
+    path = out or f"{checkpoint_dir(spark).rstrip('/')}/archives/dedup-{uuid.uuid4().hex[:8]}"
+    return archive_store.rewrite_without_repeats(archive(spark, root), path)
