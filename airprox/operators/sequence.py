@@ -14,16 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airprox.session import checkpoint_dir
+
 _POS = "_seq_pos"
 _PID = "_seq_pid"
 _FIRST = "_seq_first"
 _BEFORE = "_seq_before"
 _COUNT = "_seq_count"
 
-# Largest number of partitions the offset table may reach before it is
-# joined with a shuffle instead of a broadcast.
-_BROADCAST_OFFSETS = 100_000
-
 
 def _orderable(df: DataFrame) -> list[str]:
     """Columns usable as a final tie-break, so numbering is repeatable."""
@@ -46,31 +44,52 @@ def number_rows(
     group: list[str] | None = None,
     name: str = "seq",
     num_partitions: int | None = None,
+    ranged: bool = False,
 ) -> DataFrame:
     """Adds ``name``: 1, 2, ... in ``order`` within each ``group`` (or overall).
 
     Rows equal in ``order`` are numbered in the order of their remaining
-    columns, so a recomputed task gives the same numbers.
+    columns, so a recomputed task gives the same numbers. ``ranged=True``
+    says ``df`` is already range-partitioned by (group, order) with no ties
+    (see :func:`range_partition`), so no further shuffle is needed.
     """
     group = list(group or [])
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    tiebreak = [F.col(f"`{c}`") for c in _orderable(df) if c not in group]
-    keys = [F.col(g) for g in group] + order_cols + tiebreak
+    if ranged:
+        keys = [F.col(g) for g in group] + order_cols
+        ranged_df = df.sortWithinPartitions(*keys)
+    else:
+        tiebreak = [F.col(f"`{c}`") for c in _orderable(df) if c not in group]
+        keys = [F.col(g) for g in group] + order_cols + tiebreak
+        ranged_df = range_partition(df, keys, num_partitions).sortWithinPartitions(*keys)
+    return _number_sorted(ranged_df, group, name)
+
+
+def range_partition(df: DataFrame, keys: list, num_partitions: int | None = None) -> DataFrame:
+    """Range-partition ``df`` by ``keys``; a busy leading key is spread over
+    several partitions by the keys after it."""
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *keys)
+
 
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+def _number_sorted(ranged: DataFrame, group: list[str], name: str) -> DataFrame:
     # monotonically_increasing_id follows the sorted order inside a partition
-    # and carries the partition index in its upper bits.
-    ranged = ranged.withColumn(_POS, F.monotonically_increasing_id()).withColumn(
-        _PID, F.shiftright(F.col(_POS), 33)
+    # and carries the partition index in its upper bits. Positions depend on
+    # where rows landed, so they are stored once with a reliable checkpoint:
+    # the count and the numbering then read the same rows, and a lost
+    # executor cannot renumber a partition behind the other's back.
+    checkpoint_dir(ranged.sparkSession)
+    ranged = (
+        ranged.withColumn(_POS, F.monotonically_increasing_id())
+        .withColumn(_PID, F.shiftright(F.col(_POS), 33))
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy(_PID, *group).agg(F.count(F.lit(1)).alias(_COUNT), F.min(_POS).alias(_FIRST))
     w = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         _PID, *group, _FIRST, F.coalesce(F.sum(_COUNT).over(w), F.lit(0)).alias(_BEFORE)
     )
-    if not group and n <= _BROADCAST_OFFSETS:
+    if not group:
         # One row per partition: bounded by the partition count.
         offsets = F.broadcast(offsets)
     joined = ranged.join(offsets, [_PID, *group], "inner")
