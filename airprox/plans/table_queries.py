@@ -26,7 +26,7 @@ from airprox.plans.detection import close_pairs_of, detect_encounters
 from airprox.schemas import POSITION_COLUMNS
 from airprox.session import checkpoint_dir
 from airprox.sources.export import read_json, write_json
-from airprox.sources.tables import archive_encounters, read_table, reports_from_feed
+from airprox.sources.tables import archive_encounters, read_table, reports_for_detection, reports_from_feed
 
 # Map point and day used when no parameters are given: the busiest airport
 # area of the archive, on the day the archive holds twice.
@@ -49,6 +49,10 @@ def reports(spark: SparkSession, root: str) -> DataFrame:
     return reports_from_feed(feed(spark, root))
 
 
+def detection_reports(spark: SparkSession, root: str) -> DataFrame:
+    return reports_for_detection(feed(spark, root))
+
+
 def airports(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "airports")
 
@@ -115,25 +119,25 @@ def airport_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encounters(spark: SparkSession, root: str) -> DataFrame:
-    return detect_encounters(reports(spark, root), airports(spark, root))
+    return detect_encounters(detection_reports(spark, root), airports(spark, root))
 
 
 def encounters_global_scope(spark: SparkSession, root: str) -> DataFrame:
-    return detect_encounters(reports(spark, root), airports(spark, root), per_file=False)
+    return detect_encounters(detection_reports(spark, root), airports(spark, root), per_file=False)
 
 
 def encounters_keep_zero(spark: SparkSession, root: str) -> DataFrame:
-    return detect_encounters(reports(spark, root), airports(spark, root), zero_is_null=False)
+    return detect_encounters(detection_reports(spark, root), airports(spark, root), zero_is_null=False)
 
 
 def airport_excluded_encounters(spark: SparkSession, root: str) -> DataFrame:
-    return near_airports(close_pairs_of(reports(spark, root)), airports(spark, root))
+    return near_airports(close_pairs_of(detection_reports(spark, root)), airports(spark, root))
 
 
 def airport_exclusion_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per airport, the close pairs it explained away; for tuning the
     airport box and height."""
-    return airport_exclusions(close_pairs_of(reports(spark, root)), airports(spark, root))
+    return airport_exclusions(close_pairs_of(detection_reports(spark, root)), airports(spark, root))
 
 
 def minute_traffic(spark: SparkSession, root: str) -> DataFrame:

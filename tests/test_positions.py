@@ -77,3 +77,18 @@ def test_altitude_floor_is_strict(spark):
 def test_empty_registration_counts_as_present(spark):
     rows = [report("A", [10.0, 20.0, 1000.0 * T0, 900.0], reg="")]
     assert clean_positions(decode_trails(reports_df(spark, rows))).where(F.col("reg") == "").count() == 1
+
+
+def test_detection_reports_without_wide_shuffle_match_exact_path(spark, data_root):
+    import os
+
+    from airprox.plans.detection import detect_encounters
+    from airprox.sources.tables import read_table, reports_for_detection, reports_from_feed
+
+    root = os.path.join(data_root, "odd")
+    feed = read_table(spark, root, "aircraft_reports")
+    airports = read_table(spark, root, "airports")
+    exact = detect_encounters(reports_from_feed(feed), airports)
+    fast = detect_encounters(reports_for_detection(feed, shuffle_below_bytes=0), airports)
+    assert exact.count() == fast.count() > 0
+    assert exact.exceptAll(fast).count() == 0 and fast.exceptAll(exact).count() == 0
