@@ -58,9 +58,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    """Planner's size estimate (from file sizes; no job is run)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _estimated_bytes(df: DataFrame) -> int | None:
+    """Planner's size estimate (from file sizes; no job is run), or None
+    where the session does not expose its plans."""
+    jdf = getattr(df, "_jdf", None)
+    if jdf is None:
+        return None
+    return int(str(jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def reports_for_detection(feed: DataFrame, max_files: int = 500_000, shuffle_below_bytes: int = 1 << 30) -> DataFrame:
@@ -80,7 +84,8 @@ def reports_for_detection(feed: DataFrame, max_files: int = 500_000, shuffle_bel
     ``shuffle_below_bytes``, where one shuffle costs less than the extra
     small jobs.
     """
-    if _estimated_bytes(feed) < shuffle_below_bytes:
+    size = _estimated_bytes(feed)
+    if size is None or size < shuffle_below_bytes:
         return reports_from_feed(feed)
     files = feed.groupBy("source_file").agg(
         F.min("received_at").alias("_first"), F.count_distinct("received_at").alias("_deliveries")
