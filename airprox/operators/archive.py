@@ -354,6 +354,43 @@ def episodes(archive: DataFrame, gap_s: int = 60) -> DataFrame:
     )
 
 
+def closure_rates(archive: DataFrame, gap_s: int = 60) -> DataFrame:
+    """Closing speeds of each unordered pair between consecutive stored
+    seconds at most ``gap_s`` apart.
+
+    Per pair and second the separation is the least stored distance and
+    vertical gap of that second. ``closing_kmh`` is positive while the pair
+    converges; ``vertical_closing_fpm`` likewise for the altitude gap. The
+    previous second is found by joining ``gap_s`` buckets with themselves
+    and the bucket before (at most ``gap_s`` distinct seconds each), so no
+    pair is ever ordered inside one task.
+    """
+    pair = ["icao_low", "icao_high"]
+    secs = archive.groupBy(_low().alias("icao_low"), _high().alias("icao_high"), F.col("PosTime").alias("t")).agg(
+        F.min("Distance").alias("d"), F.min("Alt_Diff").alias("v")
+    ).withColumn("bucket", F.floor(F.col("t") / gap_s))
+    prev = secs.select(*pair, F.col("t").alias("tp"), F.col("bucket").alias("bp"))
+    cand = secs.select(*pair, "t", F.explode(F.array(F.col("bucket"), F.col("bucket") - 1)).alias("bp"))
+    linked = (
+        cand.join(prev, [*pair, "bp"])
+        .where((F.col("tp") < F.col("t")) & (F.col("t") - F.col("tp") <= gap_s))
+        .groupBy(*pair, "t")
+        .agg(F.max("tp").alias("prev_pos_time"))
+    )
+    before = secs.select(*pair, F.col("t").alias("prev_pos_time"), F.col("d").alias("prev_distance_km"), F.col("v").alias("prev_alt_diff_ft"))
+    rows = secs.join(linked, [*pair, "t"]).join(before, [*pair, "prev_pos_time"])
+    dt = (F.col("t") - F.col("prev_pos_time")).cast("double")
+    return rows.select(
+        *pair,
+        F.col("t").alias("pos_time"),
+        "prev_pos_time",
+        F.col("d").alias("distance_km"),
+        "prev_distance_km",
+        ((F.col("prev_distance_km") - F.col("d")) / dt * 3600).alias("closing_kmh"),
+        ((F.col("prev_alt_diff_ft") - F.col("v")) / dt * 60).alias("vertical_closing_fpm"),
+    )
+
+
 def contact_components(archive: DataFrame) -> DataFrame:
     """Label each address with the least address linked to it through any
     chain of stored rows, with its component size and direct partners."""

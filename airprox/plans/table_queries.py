@@ -294,6 +294,12 @@ def encounter_episodes(spark: SparkSession, root: str) -> DataFrame:
     return arc.episodes(archive(spark, root))
 
 
+def encounter_closure_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Closing speeds between consecutive stored seconds of each pair, to
+    tell converging pairs from aircraft flying side by side."""
+    return arc.closure_rates(archive(spark, root))
+
+
 def daily_encounter_stats(spark: SparkSession, root: str) -> DataFrame:
     return arc.daily_stats(archive(spark, root))
 

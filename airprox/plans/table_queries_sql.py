@@ -396,6 +396,16 @@ SELECT r.icao_low, r.icao_high, min(r.PosTime) AS start_time, max(r.PosTime) AS
 FROM r JOIN ep USING (icao_low, icao_high, PosTime)
 GROUP BY r.icao_low, r.icao_high, ep.episode"""
 
+ENCOUNTER_CLOSURE_RATES_SQL = """
+WITH s AS (SELECT least(Icao, _Icao) AS icao_low, greatest(Icao, _Icao) AS icao_high, PosTime AS t,
+                  min(Distance) AS d, min(Alt_Diff) AS v
+           FROM encounter_archive GROUP BY 1, 2, 3),
+l AS (SELECT *, lag(t) OVER w AS tp, lag(d) OVER w AS dp, lag(v) OVER w AS vp
+      FROM s WINDOW w AS (PARTITION BY icao_low, icao_high ORDER BY t))
+SELECT icao_low, icao_high, t AS pos_time, tp AS prev_pos_time, d AS distance_km, dp AS prev_distance_km,
+       (dp - d) / (t - tp) * 3600 AS closing_kmh, (vp - v) / CAST(t - tp AS DOUBLE) * 60 AS vertical_closing_fpm
+FROM l WHERE tp IS NOT NULL AND t - tp <= 60"""
+
 DAILY_ENCOUNTER_STATS_SQL = f"""
 WITH a AS (SELECT *, {_DATE} AS event_date FROM encounter_archive),
 ac AS (SELECT event_date, count(DISTINCT icao) AS aircraft FROM (
@@ -547,6 +557,7 @@ REFERENCE_SQL = {
     "pair_summary": PAIR_SUMMARY_SQL,
     "pair_summary_unordered": PAIR_SUMMARY_UNORDERED_SQL,
     "encounter_episodes": ENCOUNTER_EPISODES_SQL,
+    "encounter_closure_rates": ENCOUNTER_CLOSURE_RATES_SQL,
     "daily_encounter_stats": DAILY_ENCOUNTER_STATS_SQL,
     "encounter_density_grid": ENCOUNTER_DENSITY_GRID_SQL,
     "busiest_aircraft": BUSIEST_AIRCRAFT_SQL,
