@@ -31,6 +31,21 @@ def close_pairs_of(
     return close_pairs(cands, max_distance_km=limits.max_distance_km)
 
 
+def detect_from_positions(
+    positions: DataFrame,
+    airports: DataFrame,
+    limits: Thresholds = DEFAULT,
+    per_file: bool = True,
+) -> DataFrame:
+    """Encounters from clean positions already partitioned by second."""
+    cands = candidate_pairs(positions, box_deg=limits.box_deg, max_alt_diff_ft=limits.max_alt_diff_ft, per_file=per_file)
+    close = close_pairs(cands, max_distance_km=limits.max_distance_km)
+    kept = away_from_airports(
+        close, airports, box_deg=limits.airport_box_deg, max_height_ft=limits.airport_max_height_ft
+    )
+    return with_event_date(kept).select(*encounter_columns(per_file))
+
+
 def detect_encounters(
     reports: DataFrame,
     airports: DataFrame,

@@ -22,7 +22,8 @@ from airprox.operators.proximity import candidate_pairs as pair_candidates
 from airprox.operators.proximity import close_pairs as measure_pairs
 from airprox.operators.proximity import airport_exclusions, near_airports
 from airprox.plans import archive_store
-from airprox.plans.detection import close_pairs_of, detect_encounters
+from airprox.plans.detection import close_pairs_of, detect_encounters, detect_from_positions
+from airprox.operators.positions import positions as clean_positions_of
 from airprox.schemas import POSITION_COLUMNS
 from airprox.session import checkpoint_dir
 from airprox.sources.export import read_json, write_json
@@ -142,20 +143,27 @@ def airport_exclusion_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def minute_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Per minute file: reports, complete reports, aircraft, trail points,
-    clean positions and encounters; zero where nothing qualifies."""
+    clean positions and encounters; zero where nothing qualifies.
+
+    Trail points follow from trail lengths (ceil(n / 4) per complete report
+    with n >= 4), so they are counted with the reports; positions and
+    encounters come from one detection branch that shares its exchanges.
+    """
     reps = validate_reports(reports(spark, root))
+    n = F.size("trail")
+    trail_points_of = F.when(F.col("complete") & (n >= 4), F.ceil(n / 4)).otherwise(F.lit(0))
     per_file = reps.groupBy("source_file", "snapshot_ts").agg(
         F.count(F.lit(1)).alias("reports"),
         F.count_if("complete").alias("complete_reports"),
         F.count_distinct("icao").alias("aircraft"),
+        F.sum(trail_points_of).alias("points"),
+    )
+    pos = clean_positions_of(reps).where(F.col("snapshot_ts").isNotNull())
+    positions = pos.groupBy("snapshot_ts").agg(F.count(F.lit(1)).alias("positions"))
+    enc = detect_from_positions(pos, airports(spark, root)).groupBy("snapshot_ts").agg(
+        F.count(F.lit(1)).alias("encounters")
     )
-    pts = decode_trails(complete_reports(reps))
-    points = pts.groupBy("snapshot_ts").agg(F.count(F.lit(1)).alias("points"))
-    pos = clean_positions(first_point_per_second(pts)).groupBy("snapshot_ts").agg(F.count(F.lit(1)).alias("positions"))
-    enc = encounters(spark, root).groupBy("snapshot_ts").agg(F.count(F.lit(1)).alias("encounters"))
-    out = per_file
-    for t in (points, pos, enc):
-        out = out.join(t, "snapshot_ts", "left")
+    out = per_file.join(positions, "snapshot_ts", "left").join(enc, "snapshot_ts", "left")
     zero = ["reports", "complete_reports", "aircraft", "points", "positions", "encounters"]
     return out.select("source_file", "snapshot_ts", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in zero])
 
