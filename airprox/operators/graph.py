@@ -17,11 +17,15 @@ from airprox.session import checkpoint_dir
 MAX_ROUNDS = 200
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Store ``df`` with a reliable checkpoint and read it from there."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+_cut = materialize
+
+
 def _keep(df: DataFrame, round_no: int) -> DataFrame:
     """Materialise one round in the checkpoint folder, so each round starts
     from stored labels and a lost executor never replays earlier rounds."""
