@@ -18,7 +18,8 @@ MAX_ROUNDS = 200
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Store ``df`` with a reliable checkpoint and read it from there."""
+    """Store ``df`` with a reliable checkpoint (one job computes and writes
+    it) and read it from there."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -65,11 +66,13 @@ def connected_components(edges: DataFrame, group: list[str] | None = None, src:
         merged = step.join(hooked, [*group, "u"], "left").select(
             *group, "u", "label", F.least("new", F.coalesce("hook", "new")).alias("new")
         )
-        # Shortcut: jump to the label's label.
-        parent = merged.select(*group, F.col("u").alias("new"), F.col("new").alias("jump"))
-        jumped = merged.join(parent, [*group, "new"], "left").select(
-            *group, "u", "label", F.least("new", F.coalesce("jump", "new")).alias("new")
-        )
+        # Shortcut: jump to the label's label, twice.
+        jumped = merged
+        for _ in range(2):
+            parent = jumped.select(*group, F.col("u").alias("new"), F.col("new").alias("jump"))
+            jumped = jumped.join(parent, [*group, "new"], "left").select(
+                *group, "u", "label", F.least("new", F.coalesce("jump", "new")).alias("new")
+            )
         jumped = _keep(jumped, round_no)
         if jumped.where(F.col("new") != F.col("label")).limit(1).count() == 0:
             return jumped.select(*group, F.col("u").alias("node"), F.col("new").alias("component"))
