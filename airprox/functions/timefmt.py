@@ -65,8 +65,15 @@ def utc_hour(epoch_seconds: Column) -> Column:
     return (F.pmod(epoch_seconds, F.lit(SECONDS_PER_DAY)) / 3600).cast("int")
 
 
-def display_time(epoch_seconds: Column) -> Column:
-    """Epoch second as ``M/d/yy HH:mm:ss`` in UTC, e.g. ``3/7/21 00:05:10``."""
+def display_time(epoch_seconds: Column, zone: str = "UTC") -> Column:
+    """Epoch second as ``M/d/yy HH:mm:ss``, e.g. ``3/7/21 00:05:10``.
+
+    In UTC by default, whatever the session time zone; ``zone`` (a region
+    id such as ``America/Los_Angeles``) shows local wall-clock time instead.
+    """
+    if zone != "UTC":
+        # Wall-clock seconds in the zone, then formatted like UTC.
+        epoch_seconds = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds), zone))
     second_of_day = F.pmod(epoch_seconds, F.lit(SECONDS_PER_DAY))
 
     def two(c: Column) -> Column:

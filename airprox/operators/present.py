@@ -12,11 +12,12 @@ from airprox.functions.timefmt import display_time
 PROFILE_PREFIX = "https://aircraft.example.org/profile?icao="
 
 
-def report_rows(result: DataFrame, prefix: str = PROFILE_PREFIX) -> DataFrame:
+def report_rows(result: DataFrame, prefix: str = PROFILE_PREFIX, zone: str = "UTC") -> DataFrame:
     """Shape a ranked pair summary into the page's table rows.
 
     Position text has four decimals rounded half up, distance is whole
-    metres rounded half up, and time is ``M/d/yy HH:mm:ss`` in UTC.
+    metres rounded half up, and time is ``M/d/yy HH:mm:ss`` in ``zone``
+    (UTC by default).
     """
     return result.select(
         "rank",
@@ -31,7 +32,7 @@ def report_rows(result: DataFrame, prefix: str = PROFILE_PREFIX) -> DataFrame:
         F.format_string("%.4f, %.4f", F.round("lat_a", 4), F.round("lon_a", 4)).alias("position_text"),
         F.round(F.col("distance_km") * 1000).cast("long").alias("distance_m"),
         "alt_diff_ft",
-        display_time(F.col("pos_time")).alias("time_text"),
+        display_time(F.col("pos_time"), zone).alias("time_text"),
         "num_points",
         profile_link(prefix, F.col("icao_a")).alias("link_a"),
         profile_link(prefix, F.col("icao_b")).alias("link_b"),
