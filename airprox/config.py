@@ -1,7 +1,7 @@
 """Detection thresholds.
 
 Every operator takes its thresholds as keyword arguments; the defaults below
-are the values the close-call detection has always used.
+are the values the encounter detection has always used.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Pairing positions: the grid band self-join, separation and airport vicinity.
 
-The reference predicate has only the time as an equality; every other test
+The pairing predicate has only the time as an equality; every other test
 is a band. Comparing all aircraft of one second is quadratic, so both sides
 get grid cells slightly larger than the band and the join is an equi-join on
 (time keys, cell) followed by the exact original predicate.
