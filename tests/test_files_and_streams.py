@@ -43,6 +43,7 @@ def pair_doc(second, lat=10.0):
 
 @pytest.fixture
 def minutes(workdir):
+    # Minute files made up for the test, some deliberately broken.
     root = os.path.join(workdir, "minutes")
     write(root, minute_name(0), pair_doc(T0))
     write(root, minute_name(1), pair_doc(T0 + 60)[:40])  # truncated
