@@ -123,8 +123,3 @@ def archive_encounters(archive: DataFrame) -> DataFrame:
             cols.append(F.col(f"`{prefix}{raw}`").alias(f"{RAW_TO_SNAKE[raw]}_{side}"))
     cols += [F.col("Alt_Diff").alias("alt_diff_ft"), F.col("Distance").alias("distance_km")]
     return archive.select(*cols).select(*ARCHIVE_ENCOUNTER_COLUMNS)
-
-
-def unordered_pair(a: str, b: str) -> list:
-    """``icao_low``, ``icao_high``: the two addresses in exact string order."""
-    return [F.least(F.col(a), F.col(b)).alias("icao_low"), F.greatest(F.col(a), F.col(b)).alias("icao_high")]
