@@ -360,34 +360,38 @@ def closure_rates(archive: DataFrame, gap_s: int = 60) -> DataFrame:
 
     Per pair and second the separation is the least stored distance and
     vertical gap of that second. ``closing_kmh`` is positive while the pair
-    converges; ``vertical_closing_fpm`` likewise for the altitude gap. The
-    previous second is found by joining ``gap_s`` buckets with themselves
-    and the bucket before (at most ``gap_s`` distinct seconds each), so no
-    pair is ever ordered inside one task.
+    converges; ``vertical_closing_fpm`` likewise for the altitude gap.
+    Seconds are grouped into ``gap_s`` buckets, each holding at most
+    ``gap_s`` distinct seconds as a sorted array; a second's predecessor is
+    the element before it, or the last second of the bucket before. So the
+    work is linear and no pair is ever ordered inside one task.
     """
     pair = ["icao_low", "icao_high"]
     secs = archive.groupBy(_low().alias("icao_low"), _high().alias("icao_high"), F.col("PosTime").alias("t")).agg(
         F.min("Distance").alias("d"), F.min("Alt_Diff").alias("v")
-    ).withColumn("bucket", F.floor(F.col("t") / gap_s))
-    prev = secs.select(*pair, F.col("t").alias("tp"), F.col("bucket").alias("bp"))
-    cand = secs.select(*pair, "t", F.explode(F.array(F.col("bucket"), F.col("bucket") - 1)).alias("bp"))
-    linked = (
-        cand.join(prev, [*pair, "bp"])
-        .where((F.col("tp") < F.col("t")) & (F.col("t") - F.col("tp") <= gap_s))
-        .groupBy(*pair, "t")
-        .agg(F.max("tp").alias("prev_pos_time"))
     )
-    before = secs.select(*pair, F.col("t").alias("prev_pos_time"), F.col("d").alias("prev_distance_km"), F.col("v").alias("prev_alt_diff_ft"))
-    rows = secs.join(linked, [*pair, "t"]).join(before, [*pair, "prev_pos_time"])
-    dt = (F.col("t") - F.col("prev_pos_time")).cast("double")
-    return rows.select(
+    buckets = secs.groupBy(*pair, F.floor(F.col("t") / gap_s).alias("bucket")).agg(
+        F.array_sort(F.collect_list(F.struct("t", "d", "v"))).alias("secs")
+    )
+    last_before = buckets.select(
+        *pair, (F.col("bucket") + 1).alias("bucket"), F.element_at("secs", -1).alias("carry")
+    )
+    joined = buckets.join(last_before, [*pair, "bucket"], "left")
+    rows = joined.select(*pair, F.posexplode("secs").alias("i", "cur"), "secs", "carry").select(
+        *pair,
+        "cur",
+        F.when(F.col("i") > 0, F.element_at("secs", F.col("i"))).otherwise(F.col("carry")).alias("prev"),
+    )
+    linked = rows.where(F.col("prev").isNotNull() & (F.col("cur.t") - F.col("prev.t") <= gap_s))
+    dt = (F.col("cur.t") - F.col("prev.t")).cast("double")
+    return linked.select(
         *pair,
-        F.col("t").alias("pos_time"),
-        "prev_pos_time",
-        F.col("d").alias("distance_km"),
-        "prev_distance_km",
-        ((F.col("prev_distance_km") - F.col("d")) / dt * 3600).alias("closing_kmh"),
-        ((F.col("prev_alt_diff_ft") - F.col("v")) / dt * 60).alias("vertical_closing_fpm"),
+        F.col("cur.t").alias("pos_time"),
+        F.col("prev.t").alias("prev_pos_time"),
+        F.col("cur.d").alias("distance_km"),
+        F.col("prev.d").alias("prev_distance_km"),
+        ((F.col("prev.d") - F.col("cur.d")) / dt * 3600).alias("closing_kmh"),
+        ((F.col("prev.v") - F.col("cur.v")) / dt * 60).alias("vertical_closing_fpm"),
     )
 
 
