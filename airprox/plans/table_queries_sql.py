@@ -40,14 +40,25 @@ _SIDE = ["icao", "reg", "callsign", "alt", "lat", "lon", "track", "speed", "orig
 _POSITION = "snapshot_ts, report_idx, point_idx, icao, reg, callsign, alt, lat, lon, pos_time, track, speed, origin, destination, aircraft_type"
 
 
-def _reports_cte() -> str:
+def _reports_cte(latest_delivery: bool = False) -> str:
+    """Reports: the earliest row per (file, report), or, with
+    ``latest_delivery``, the rows of each file's latest delivery."""
+    if latest_delivery:
+        source = """(SELECT * FROM (
+            SELECT *, row_number() OVER (PARTITION BY source_file, report_idx ORDER BY received_at) AS rn
+            FROM aircraft_reports
+            WHERE (source_file, received_at) IN (
+              SELECT source_file, max(received_at) FROM aircraft_reports GROUP BY source_file)) WHERE rn = 1)"""
+    else:
+        source = """(SELECT * FROM (
+            SELECT *, row_number() OVER (PARTITION BY source_file, report_idx ORDER BY received_at) AS rn
+            FROM aircraft_reports) WHERE rn = 1)"""
     return f"""
 reports AS (
   SELECT source_file, received_at, report_idx, {_SNAPSHOT_TS} AS snapshot_ts,
          Icao AS icao, Reg AS reg, Call AS callsign, Cos AS trail, Alt AS alt, Lat AS lat, "Long" AS lon,
          PosTime AS pos_time, Trak AS track, Spd AS speed, "From" AS origin, "To" AS destination, Type AS aircraft_type
-  FROM (SELECT *, row_number() OVER (PARTITION BY source_file, report_idx ORDER BY received_at) AS rn
-        FROM aircraft_reports) WHERE rn = 1)"""
+  FROM {source})"""
 
 
 def _points_cte(zero_is_null: bool = True) -> str:
@@ -110,8 +121,10 @@ def _near(p: str = "p", ap: str = "ap") -> str:
     )
 
 
-def _detection(zero_is_null: bool = True, per_file: bool = True) -> str:
-    return ",".join([_reports_cte(), _points_cte(zero_is_null), _dedup_cte(per_file), _pairs_cte(per_file)])
+def _detection(zero_is_null: bool = True, per_file: bool = True, latest_delivery: bool = False) -> str:
+    return ",".join(
+        [_reports_cte(latest_delivery), _points_cte(zero_is_null), _dedup_cte(per_file), _pairs_cte(per_file)]
+    )
 
 
 _PAIR_COLS = ", ".join(["snapshot_ts", "pos_time"] + [f"{c}_a" for c in _SIDE] + [f"{c}_b" for c in _SIDE])
@@ -157,6 +170,10 @@ ENCOUNTERS_SQL = "WITH " + _detection() + "\n" + _encounters_select()
 
 ENCOUNTERS_GLOBAL_SCOPE_SQL = "WITH " + _detection(per_file=False) + "\n" + _encounters_select(per_file=False)
 
+# Encounters from each file's latest delivery, as an incremental job that
+# replaces a minute on redelivery ends up with.
+ENCOUNTERS_LATEST_DELIVERY_SQL = "WITH " + _detection(latest_delivery=True) + "\n" + _encounters_select()
+
 ENCOUNTERS_KEEP_ZERO_SQL = "WITH " + _detection(zero_is_null=False) + "\n" + _encounters_select()
 
 AIRPORT_EXCLUDED_ENCOUNTERS_SQL = "WITH " + _detection() + f""",
