@@ -171,7 +171,7 @@ def test_feed_monitors(spark, workdir):
     cast(df2).write.mode("append").parquet(os.path.join(feed, "d2"))
     monitors.start_minute_traffic(spark, f"{feed}/*", schema, out, ckpt).awaitTermination()
     monitors.start_late_file_alerts(spark, f"{feed}/*", schema, alerts, ckpt2).awaitTermination()
-    traffic = {r["source_file"]: (r["reports"], r["aircraft"], r["deliveries"]) for r in spark.read.parquet(out).collect()}
+    traffic = {r["source_file"]: (r["reports"], r["aircraft"], r["deliveries"]) for r in monitors.minute_traffic(spark, out).collect()}
     assert traffic == {minute_name(0): (2, 2, 2), minute_name(1): (1, 1, 1)}
     late = [(r["source_file"], r["lateness_s"]) for r in monitors.late_file_alerts(spark, alerts).collect()]
     assert late == [(minute_name(1), 1140)]
