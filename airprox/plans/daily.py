@@ -4,6 +4,7 @@ Layout of the store under ``store_root``::
 
     encounters/source_date=D/event_date=E/part-*.parquet
     audit/source_date=D/part-*.parquet
+    snapshots/source_date=D/part-*.parquet   (the day's files, parsed once)
 
 Each run overwrites only its own ``source_date=D`` folders, so a rerun of D
 replaces D's rows and leaves every other input day alone, even where D's
@@ -21,7 +22,7 @@ from airprox.functions.timefmt import parse_day
 from airprox.plans.detection import detect_encounters
 from airprox.schemas import ENCOUNTER_COLUMNS
 from airprox.sources.airports import load_airports
-from airprox.sources.snapshots import audit_day, read_day_reports
+from airprox.sources.snapshots import audit_day, stage_snapshots, unnest_reports
 
 _SIDE_TYPES = {
     "icao": T.StringType(), "reg": T.StringType(), "callsign": T.StringType(), "alt": T.LongType(),
@@ -54,17 +55,19 @@ def run_day(
     """Detect one UTC day's encounters and store them; returns the audit.
 
     The date is checked before anything is read. Only files
-    ``minutes_root/D/D-HHMMZ.json`` are read, with fixed schemas; files that
-    are missing, empty, truncated or without a list are skipped and show up
-    in the audit instead. The airport file is read once.
+    ``minutes_root/D/D-HHMMZ.json`` are read, with fixed schemas, and parsed
+    once into ``snapshots/``; files that are missing, empty, truncated or
+    without a list are skipped and show up in the audit instead. The airport
+    file is read once.
     """
     d = parse_day(day).isoformat()
     root = store_root.rstrip("/")
-    audit = audit_day(spark, minutes_root, d)
+    parsed = stage_snapshots(spark, minutes_root, d, f"{root}/snapshots/source_date={d}")
+    audit = audit_day(spark, minutes_root, d, parsed=parsed)
     audit.write.mode("overwrite").parquet(f"{root}/audit/source_date={d}")
 
     airports = load_airports(spark, airports_path).accepted
-    encounters = detect_encounters(read_day_reports(spark, minutes_root, d), airports, limits)
+    encounters = detect_encounters(unnest_reports(parsed), airports, limits)
     (
         encounters.write.mode("overwrite")
         .partitionBy("event_date")

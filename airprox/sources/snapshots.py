@@ -75,14 +75,41 @@ def list_files(spark: SparkSession, glob: str) -> list[tuple[str, int]]:
     return [(st.getPath().toString(), int(st.getLen())) for st in statuses if st.isFile()]
 
 
-def audit_day(spark: SparkSession, root: str, day: str) -> DataFrame:
+def file_summaries(snapshots: DataFrame) -> DataFrame:
+    """Per parsed file: snapshot_ts, corrupt flag, missing-list flag and the
+    number of list elements; small columns only."""
+    return snapshots.select(
+        "snapshot_ts",
+        F.col(CORRUPT).isNotNull().alias("_corrupt"),
+        F.col("acList").isNull().alias("_no_list"),
+        F.size("acList").alias("_n"),
+    )
+
+
+def stage_snapshots(spark: SparkSession, root: str, day: str, staged_path: str) -> DataFrame:
+    """Parse one UTC day's minute files once and store them as Parquet.
+
+    JSON parsing is the costly step; the audit then reads only the small
+    per-file columns and the detection only the report lists.
+    """
+    d = parse_day(day)
+    parsed = read_snapshots(spark, day_glob(root, d)).select(
+        "snapshot_ts", "file_path", "acList", F.col(CORRUPT).isNotNull().alias("_corrupt_flag")
+    )
+    parsed.write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    return staged.select("snapshot_ts", "file_path", "acList", F.when(F.col("_corrupt_flag"), F.lit("")).alias(CORRUPT))
+
+
+def audit_day(spark: SparkSession, root: str, day: str, parsed: DataFrame | None = None) -> DataFrame:
     """One status per expected minute of a UTC day, 1,440 rows.
 
     ``missing`` (no file), ``unreadable`` (not one valid JSON document; an
     empty file too), ``no_list`` (acList absent or null), ``empty`` (no
     elements) or ``ok``; ``reports`` counts list elements for ok and empty.
-    Files are listed without reading their content; the parse is the same
-    fixed-schema read the detection uses.
+    Files are listed from file-system metadata; ``parsed`` may pass the
+    day's already parsed files (see :func:`stage_snapshots`), otherwise they
+    are parsed with the same fixed-schema read the detection uses.
     """
     d = parse_day(day)
     start, _ = day_bounds(d)
@@ -94,13 +121,8 @@ def audit_day(spark: SparkSession, root: str, day: str) -> DataFrame:
     listed = spark.createDataFrame(list_files(spark, glob), "path string, length long").select(
         snapshot_ts_of(F.col("path"), anchored=False).alias("snapshot_ts"), F.col("length")
     )
-    parsed = read_snapshots(spark, glob).select(
-        "snapshot_ts",
-        F.col(CORRUPT).isNotNull().alias("_corrupt"),
-        F.col("acList").isNull().alias("_no_list"),
-        F.size("acList").alias("_n"),
-    )
-    joined = minutes.join(listed, "snapshot_ts", "left").join(parsed, "snapshot_ts", "left")
+    summary = file_summaries(parsed if parsed is not None else read_snapshots(spark, glob))
+    joined = minutes.join(listed, "snapshot_ts", "left").join(summary, "snapshot_ts", "left")
     status = (
         F.when(F.col("length").isNull(), "missing")
         .when((F.col("length") == 0) | F.col("_corrupt").isNull() | F.col("_corrupt") & F.col("_no_list"), "unreadable")
