@@ -203,7 +203,8 @@ def track_difference_histogram(archive: DataFrame, bin_deg: int = 10) -> DataFra
     d = F.abs(F.col("Trak") - F.col("_Trak")) % 360
     diff = F.least(d, F.lit(360) - d)
     top = 180 - bin_deg
-    b = F.least(F.floor(diff / bin_deg) * bin_deg, F.lit(top)).cast("int")
+    # least() skips nulls, so a null heading is kept null explicitly.
+    b = F.when(diff.isNotNull(), F.least(F.floor(diff / bin_deg) * bin_deg, F.lit(top))).cast("int")
     return archive.groupBy(b.alias("bin_deg")).agg(
         _rows().alias("rows"),
         F.count_distinct(_unordered()).alias("pairs"),

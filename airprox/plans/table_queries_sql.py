@@ -493,7 +493,8 @@ SELECT Icao, _Icao, PosTime, Distance, km AS recomputed_km, problems FROM (
 WHERE len(problems) > 0"""
 
 TRACK_DIFFERENCE_HISTOGRAM_SQL = """
-SELECT CAST(least(floor(least(d, 360 - d) / 10) * 10, 170) AS INTEGER) AS bin_deg, count(*) AS rows,
+SELECT CASE WHEN d IS NOT NULL THEN CAST(least(floor(least(d, 360 - d) / 10) * 10, 170) AS INTEGER) END AS bin_deg,
+       count(*) AS rows,
        count(DISTINCT (least(Icao, _Icao), greatest(Icao, _Icao))) AS pairs, min(Distance) AS min_distance_km
 FROM (SELECT *, fmod(abs(Trak - _Trak), 360) AS d FROM encounter_archive) GROUP BY 1"""
 

@@ -90,3 +90,20 @@ def test_report_lookup_trims_and_ignores_case(spark):
     assert report_lookup(reps, "abc123 ").count() == 1
     assert report_lookup(reps, "   ").count() == 0
     assert report_lookup(reps, "N1").where(F.col("icao") == "ABC123").count() == 1
+
+
+def test_track_histogram_keeps_null_headings_apart(spark):
+    from airprox.operators.archive import track_difference_histogram
+
+    def with_tracks(a, b, ta, tb):
+        r = list(row(a, b, DAY, 0.5))
+        r[ARCHIVE_COLUMNS.index("Trak")] = ta
+        r[ARCHIVE_COLUMNS.index("_Trak")] = tb
+        return tuple(r)
+
+    df = spark.createDataFrame(
+        [with_tracks("A", "B", 10.0, 190.0), with_tracks("C", "D", None, 5.0), with_tracks("E", "F", 350.0, 5.0)],
+        ARCHIVE_SCHEMA,
+    )
+    got = {r["bin_deg"]: r["rows"] for r in track_difference_histogram(df).collect()}
+    assert got == {170: 1, None: 1, 10: 1}
