@@ -61,7 +61,11 @@ def unnest_reports(snapshots: DataFrame) -> DataFrame:
 
 
 def read_day_reports(spark: SparkSession, root: str, day: str) -> DataFrame:
-    """Reports of one UTC day's minute files (only ``root/D/D-HHMMZ.json``)."""
+    """Reports of one UTC day's minute files (only ``root/D/D-HHMMZ.json``).
+
+    Every parsed document counts; the daily job, which stages the parse,
+    also leaves out files holding more than one document.
+    """
     return unnest_reports(read_snapshots(spark, day_glob(root, day)))
 
 
@@ -76,13 +80,20 @@ def list_files(spark: SparkSession, glob: str) -> list[tuple[str, int]]:
 
 
 def file_summaries(snapshots: DataFrame) -> DataFrame:
-    """Per parsed file: snapshot_ts, corrupt flag, missing-list flag and the
-    number of list elements; small columns only."""
-    return snapshots.select(
+    """Per minute: corrupt flag, missing-list flag and the number of list
+    elements; small columns only. A file that parses into more than one
+    document (a top-level array, say) counts as corrupt."""
+    per_row = snapshots.select(
         "snapshot_ts",
-        F.col(CORRUPT).isNotNull().alias("_corrupt"),
-        F.col("acList").isNull().alias("_no_list"),
-        F.size("acList").alias("_n"),
+        F.col(CORRUPT).isNotNull().alias("corrupt"),
+        F.col("acList").isNull().alias("no_list"),
+        F.size("acList").alias("n"),
+    )
+    return per_row.groupBy("snapshot_ts").agg(
+        F.bool_or("corrupt").alias("_corrupt"),
+        (F.count(F.lit(1)) > 1).alias("_multi"),
+        F.bool_and("no_list").alias("_no_list"),
+        F.max("n").alias("_n"),
     )
 
 
@@ -98,6 +109,13 @@ def stage_snapshots(spark: SparkSession, root: str, day: str, staged_path: str)
     )
     parsed.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
+    # A file that parsed into several documents (a top-level array) is not
+    # one snapshot; it is left out, so the audit reports it unreadable and
+    # the detection skips it. The set is counted first and is at most one
+    # row per file of the day.
+    multi = staged.groupBy("snapshot_ts").count().where(F.col("count") > 1).select("snapshot_ts")
+    if multi.count() > 0:
+        staged = staged.join(F.broadcast(multi), "snapshot_ts", "left_anti")
     return staged.select("snapshot_ts", "file_path", "acList", F.when(F.col("_corrupt_flag"), F.lit("")).alias(CORRUPT))
 
 
@@ -125,7 +143,10 @@ def audit_day(spark: SparkSession, root: str, day: str, parsed: DataFrame | None
     joined = minutes.join(listed, "snapshot_ts", "left").join(summary, "snapshot_ts", "left")
     status = (
         F.when(F.col("length").isNull(), "missing")
-        .when((F.col("length") == 0) | F.col("_corrupt").isNull() | F.col("_corrupt") & F.col("_no_list"), "unreadable")
+        .when(
+            (F.col("length") == 0) | F.col("_corrupt").isNull() | F.col("_multi") | (F.col("_corrupt") & F.col("_no_list")),
+            "unreadable",
+        )
         .when(F.col("_no_list"), "no_list")
         .when(F.col("_n") == 0, "empty")
         .otherwise("ok")

@@ -53,6 +53,7 @@ def minutes(workdir):
     bad = json.loads(pair_doc(T0 + 300))
     bad["acList"][1]["Alt"] = "high"  # one mistyped field
     write(root, minute_name(5), json.dumps(bad))
+    write(root, minute_name(7), "[" + pair_doc(T0 + 420) + ", " + pair_doc(T0 + 420) + "]")  # two documents
     write(root, "2021-03-07/2021-03-07-0000Z.json", pair_doc(T0 + 86400))
     write(root, f"{DAY}/notes.txt", "not a minute file")
     return root
@@ -68,11 +69,13 @@ def test_audit_gives_every_minute_a_status(spark, minutes):
     assert rows[minute_name(4)] == ("empty", 0)
     assert rows[minute_name(5)] == ("ok", 2)
     assert rows[minute_name(6)] == ("missing", None)
+    assert rows[minute_name(7)] == ("unreadable", None)
 
 
 def test_day_reads_only_its_own_files(spark, minutes):
     reps = read_day_reports(spark, minutes, "2021-3-6")
-    assert sorted({r["snapshot_ts"] for r in reps.collect()}) == [T0, T0 + 300]
+    # Every parsed document counts here, including both halves of minute 7.
+    assert sorted({r["snapshot_ts"] for r in reps.collect()}) == [T0, T0 + 300, T0 + 420]
     mistyped = reps.where((F.col("snapshot_ts") == T0 + 300) & (F.col("report_idx") == 1)).first()
     assert mistyped["alt"] is None and mistyped["icao"] == "BBBBBB"
 
