@@ -219,5 +219,6 @@ def with_event_date(pairs: DataFrame) -> DataFrame:
 
 
 def encounter_columns(per_file: bool = True) -> list[str]:
+    """Columns of the encounter table (without snapshot_ts across files)."""
     cols = CLOSE_PAIR_COLUMNS + ["event_date"]
     return cols if per_file else [c for c in cols if c != "snapshot_ts"]

@@ -43,26 +43,32 @@ DEFAULT_TERM = " 000000 "
 # -- inputs ---------------------------------------------------------------
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
+    """The aircraft report table as delivered."""
     return read_table(spark, root, "aircraft_reports")
 
 
 def reports(spark: SparkSession, root: str) -> DataFrame:
+    """Reports: the earliest delivery of each (file, report index), renamed."""
     return reports_from_feed(feed(spark, root))
 
 
 def detection_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Reports for the detection, without shuffling a large feed."""
     return reports_for_detection(feed(spark, root))
 
 
 def airports(spark: SparkSession, root: str) -> DataFrame:
+    """The airport dimension table."""
     return read_table(spark, root, "airports")
 
 
 def archive(spark: SparkSession, root: str) -> DataFrame:
+    """The stored encounter archive in its own layout."""
     return read_table(spark, root, "encounter_archive")
 
 
 def stored(spark: SparkSession, root: str) -> DataFrame:
+    """The archive in query naming with its UTC event date."""
     return archive_encounters(archive(spark, root))
 
 
@@ -79,6 +85,7 @@ def busiest_stored_pair(spark: SparkSession, root: str) -> tuple[str, str]:
 
 
 def busiest_detected_pair(encounters: DataFrame) -> tuple[str, str] | None:
+    """The ordered pair with the most detected encounters (ties by address), or None."""
     row = (
         encounters.groupBy("icao_a", "icao_b")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -91,47 +98,58 @@ def busiest_detected_pair(encounters: DataFrame) -> tuple[str, str] | None:
 # -- detection stages -----------------------------------------------------
 
 def report_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Complete reports and the quarantine of reports missing a required field, naming the fields."""
     checked = validate_reports(reports(spark, root))
     return checked.select("source_file", "report_idx", "snapshot_ts", "icao", "complete", "missing")
 
 
 def trail_points(spark: SparkSession, root: str) -> DataFrame:
+    """Every complete report's trail decoded into one row per point."""
     return decode_trails(complete_reports(reports(spark, root))).select(*POSITION_COLUMNS)
 
 
 def point_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One trail point per aircraft and second within each file, the first in file order."""
     return first_point_per_second(trail_points(spark, root)).select(*POSITION_COLUMNS)
 
 
 def clean_positions_table(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated points with every required value, strictly above 500 ft."""
     return clean_positions(point_dedup(spark, root)).select(*POSITION_COLUMNS)
 
 
 def candidate_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of clean positions in the same file and second within the box and 1,000 ft."""
     return pair_candidates(clean_positions_table(spark, root))
 
 
 def close_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate pairs with their separations, kept under 1 km."""
     return measure_pairs(candidate_pairs(spark, root))
 
 
 def airport_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Every airport that explains a close pair away (side a near and low over the field)."""
     return match_airports(close_pairs(spark, root), airports(spark, root))
 
 
 def encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Close pairs away from airports: the detected encounters."""
     return detect_encounters(detection_reports(spark, root), airports(spark, root))
 
 
 def encounters_global_scope(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters with dedup and pairing across all files, one row per second and pair."""
     return detect_encounters(detection_reports(spark, root), airports(spark, root), per_file=False)
 
 
 def encounters_keep_zero(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters when trail values of exactly zero are real values, not missing ones."""
     return detect_encounters(detection_reports(spark, root), airports(spark, root), zero_is_null=False)
 
 
 def airport_excluded_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Close pairs dropped near airports, with the match count and the nearest airport."""
     return near_airports(close_pairs_of(detection_reports(spark, root)), airports(spark, root))
 
 
@@ -169,6 +187,7 @@ def minute_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def aircraft_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Each aircraft's clean track across all files, in time order."""
     return tracks.aircraft_tracks(decode_trails(complete_reports(reports(spark, root))))
 
 
@@ -191,54 +210,66 @@ def pair_full_track(spark: SparkSession, root: str, icao1: str | None = None, ic
 
 
 def airspace_density(spark: SparkSession, root: str) -> DataFrame:
+    """Per file, the ten busiest 0.1-degree cells by distinct aircraft."""
     return tracks.airspace_density(clean_positions_table(spark, root))
 
 
 def encounter_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of three or more aircraft linked by encounters in the same file and second."""
     return tracks.encounter_clusters(encounters(spark, root))
 
 
 # -- feed monitoring -------------------------------------------------------
 
 def file_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered minute file with its minute, deliveries, reports and lateness."""
     return fd.file_minutes(feed(spark, root))
 
 
 def trail_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per file, the trail defects the decoder has to survive."""
     return fd.trail_quality(reports(spark, root))
 
 
 def redelivery_check(spark: SparkSession, root: str) -> DataFrame:
+    """Files delivered more than once, and whether the deliveries agree."""
     return fd.redelivery_check(feed(spark, root))
 
 
 def duplicate_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses found in more than one report of the same file."""
     return fd.duplicate_addresses(reports(spark, root))
 
 
 def aircraft_identity_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses reported under more than one callsign or registration."""
     return fd.identity_changes(reports(spark, root))
 
 
 def report_lookup(spark: SparkSession, root: str, term: str = DEFAULT_TERM) -> DataFrame:
+    """Raw reports of an aircraft by address, callsign or registration."""
     return fd.report_lookup(reports(spark, root), term)
 
 
 # -- the map's questions -----------------------------------------------------
 
 def area_pairs_day(spark: SparkSession, root: str, lat: float = DEFAULT_LAT, lon: float = DEFAULT_LON, day: str = DEFAULT_DAY) -> DataFrame:
+    """Nearest pairs around a map point on one UTC day, one row per ordered pair."""
     return summaries.area_pairs_day(stored(spark, root), lat, lon, day)
 
 
 def area_pairs_all(spark: SparkSession, root: str, lat: float = DEFAULT_LAT, lon: float = DEFAULT_LON) -> DataFrame:
+    """Nearest pairs around a map point over all dates up to now."""
     return summaries.area_pairs_all(stored(spark, root), lat, lon)
 
 
 def result_count(spark: SparkSession, root: str, lat: float = DEFAULT_LAT, lon: float = DEFAULT_LON, day: str = DEFAULT_DAY) -> DataFrame:
+    """The page's found-count: pairs and stored points behind an area query."""
     return summaries.result_count(area_pairs_day(spark, root, lat, lon, day))
 
 
 def report_rows(spark: SparkSession, root: str, lat: float = DEFAULT_LAT, lon: float = DEFAULT_LON, day: str = DEFAULT_DAY, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """An area query shaped into the page's table rows."""
     return present.report_rows(area_pairs_day(spark, root, lat, lon, day), prefix)
 
 
@@ -258,20 +289,24 @@ def result_json_export(
 
 
 def nearest_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """The 10,000 nearest ordered pairs worldwide."""
     return summaries.nearest_pairs(stored(spark, root))
 
 
 def high_altitude_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """All ordered pairs that met above 18,000 ft, nearest first."""
     return summaries.high_altitude_pairs(stored(spark, root))
 
 
 def pair_history(spark: SparkSession, root: str, icao1: str | None = None, icao2: str | None = None) -> DataFrame:
+    """Every stored encounter of one ordered pair in time order (default: the busiest pair)."""
     if icao1 is None or icao2 is None:
         icao1, icao2 = busiest_stored_pair(spark, root)
     return summaries.pair_history(stored(spark, root), icao1, icao2)
 
 
 def pair_history_unordered(spark: SparkSession, root: str, icao1: str | None = None, icao2: str | None = None) -> DataFrame:
+    """Every stored encounter of two aircraft in either order (default: the busiest pair)."""
     if icao1 is None or icao2 is None:
         icao1, icao2 = busiest_stored_pair(spark, root)
     return summaries.pair_history(stored(spark, root), icao1, icao2, either_order=True)
@@ -285,20 +320,24 @@ def aircraft_lookup(spark: SparkSession, root: str, term: str | None = None) ->
 
 
 def map_markers(spark: SparkSession, root: str) -> DataFrame:
+    """Two map markers per stored encounter."""
     return present.map_markers(archive(spark, root))
 
 
 # -- archive statistics --------------------------------------------------------
 
 def pair_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per ordered pair: rows, seconds, days, time span and closest approach."""
     return arc.pair_summary(archive(spark, root))
 
 
 def pair_summary_unordered(spark: SparkSession, root: str) -> DataFrame:
+    """Per unordered pair, merging both stored orders."""
     return arc.pair_summary_unordered(archive(spark, root))
 
 
 def encounter_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each pair's encounter seconds split into episodes at gaps over a minute."""
     return arc.episodes(archive(spark, root))
 
 
@@ -309,70 +348,87 @@ def encounter_closure_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_encounter_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Daily totals of the archive."""
     return arc.daily_stats(archive(spark, root))
 
 
 def encounter_density_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Stored encounters per one-degree cell and day, for a heat map."""
     return arc.density_grid(archive(spark, root))
 
 
 def busiest_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 aircraft with the most distinct encounter partners."""
     return arc.busiest_aircraft(archive(spark, root))
 
 
 def repeat_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs that met on two or more days."""
     return arc.repeat_pairs(archive(spark, root))
 
 
 def new_pairs_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, pairs met, pairs met for the first time, and pairs met so far."""
     return arc.new_pairs_by_day(archive(spark, root))
 
 
 def altitude_band_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters by 5,000 ft band of the southern aircraft."""
     return arc.altitude_bands(archive(spark, root))
 
 
 def archive_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows that break a detection rule, with the rules they break."""
     return arc.validate_archive(archive(spark, root))
 
 
 def track_difference_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters by the angle between the two headings."""
     return arc.track_difference_histogram(archive(spark, root))
 
 
 def route_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Encounter participation by origin and destination airport code."""
     return arc.route_encounters(archive(spark, root))
 
 
 def type_pair_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters by the unordered pair of aircraft types."""
     return arc.type_pairs(archive(spark, root))
 
 
 def aircraft_encounter_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Each aircraft's encounter record."""
     return arc.aircraft_profiles(archive(spark, root))
 
 
 def daily_pair_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and ordered pair, rows and the closest approach."""
     return arc.daily_pair_summary(archive(spark, root))
 
 
 def hourly_encounter_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters by UTC hour of day."""
     return arc.hourly_profile(archive(spark, root))
 
 
 def contact_components(spark: SparkSession, root: str) -> DataFrame:
+    """Each aircraft's contact group: all aircraft linked to it by chains of encounters."""
     return arc.contact_components(archive(spark, root))
 
 
 def approx_distinct_aircraft_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct aircraft per day, from a HyperLogLog sketch."""
     return arc.approx_distinct_aircraft_daily(archive(spark, root))
 
 
 def approx_distance_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distance quantiles per day, from a quantile sketch."""
     return arc.approx_distance_quantiles(archive(spark, root))
 
 
 def approx_partner_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct partners per aircraft."""
     return arc.approx_partner_counts(archive(spark, root))
 
 
