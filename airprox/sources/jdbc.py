@@ -45,3 +45,29 @@ def read_archive_area(
         & F.col("Long").between(F.lit(lon - 1), F.lit(lon + 1))
         & F.col("PosTime").between(F.lit(lo), F.lit(hi))
     )
+
+
+def area_pairs_day_over_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    lat: float,
+    lon: float,
+    day: str,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """The map's area query (nearest pairs on one UTC day) over an archive
+    held in a SQL table, with the same summary and ranking as the Parquet
+    archive."""
+    from airprox.operators.summaries import area_pairs_day
+    from airprox.sources.tables import archive_encounters
+
+    rows = read_archive_area(spark, url, table, lat, lon, day, properties)
+    return area_pairs_day(archive_encounters(rows), lat, lon, day)
+
+
+def append_and_read_back(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Append rows to a SQL table (created when absent) and read the table
+    back with the appended DataFrame's column order."""
+    append_table(df, url, table, properties)
+    return read_table(df.sparkSession, url, table, properties).select(*df.columns)
