@@ -92,3 +92,39 @@ def test_detection_reports_without_wide_shuffle_match_exact_path(spark, data_roo
     fast = detect_encounters(reports_for_detection(feed, shuffle_below_bytes=0), airports)
     assert exact.count() == fast.count() > 0
     assert exact.exceptAll(fast).count() == 0 and fast.exceptAll(exact).count() == 0
+
+
+def _decode_in_python(trail, zero_is_null=True):
+    """Plain-Python statement of the decoding rules, for comparison."""
+    n = len(trail)
+    if n < 4:
+        return []
+
+    def value(i):
+        v = trail[i] if i < n else trail[i - 4]
+        if v is None or (zero_is_null and v == 0):
+            return None
+        return v
+
+    out = []
+    for g in range((n + 3) // 4):
+        lat, lon, ms, alt = (value(4 * g + j) for j in range(4))
+        second = None if ms is None else int(ms / 1000)
+        feet = None if alt is None else int(alt)
+        out.append((g, lat, lon, second, feet))
+    return out
+
+
+def test_decoding_matches_plain_rules_on_random_trails(spark):
+    import random
+
+    rng = random.Random(11)
+    choices = [None, 0.0, -0.0, 10.25, -33.5, 1000.0 * T0 + 999, 1000.0 * T0, 501.9, 35000.0]
+    trails = [[rng.choice(choices) for _ in range(rng.randint(0, 14))] for _ in range(400)]
+    rows = [report(f"{i:06X}", t, idx=i) for i, t in enumerate(trails)]
+    for zero_is_null in (True, False):
+        got = {}
+        for r in decode_trails(reports_df(spark, rows), zero_is_null=zero_is_null).collect():
+            got.setdefault(r["report_idx"], []).append((r["point_idx"], r["lat"], r["lon"], r["pos_time"], r["alt"]))
+        for i, t in enumerate(trails):
+            assert sorted(got.get(i, [])) == _decode_in_python(t, zero_is_null), (i, t)
