@@ -149,3 +149,19 @@ def test_episodes_split_on_gaps(spark):
     df = spark.createDataFrame([row(0, 0.5), row(60, 0.4), row(60, 0.4), row(121, 0.9), row(130, 0.2)], schema)
     got = sorted((r["start_time"] - base, r["end_time"] - base, r["seconds"], r["rows"], r["closest_pos_time"] - base) for r in arc.episodes(df).collect())
     assert got == [(0, 60, 2, 3, 60), (121, 130, 2, 2, 130)]
+
+
+def test_number_rows_on_ranged_input_with_a_hot_group(spark):
+    from airprox.operators.sequence import range_partition
+
+    rows = [("hot", t) for t in range(4000)] + [(f"k{i}", t) for i in range(30) for t in range(5)]
+    df = spark.createDataFrame(rows, "g string, t long")
+    ranged = range_partition(df, [F.col("g"), F.col("t")], num_partitions=7)
+    assert ranged.rdd.glom().map(lambda part: any(r["g"] == "hot" for r in part)).sum() > 1
+    got = number_rows(ranged, [F.col("t")], group=["g"], name="seq", ranged=True).collect()
+    per = defaultdict(list)
+    for r in got:
+        per[r["g"]].append((r["t"], r["seq"]))
+    for items in per.values():
+        items.sort()
+        assert [s for _, s in items] == list(range(1, len(items) + 1))
