@@ -209,6 +209,14 @@ def pair_full_track(spark: SparkSession, root: str, icao1: str | None = None, ic
     return tracks.track_near_encounters(trk, pair_enc, icao1, icao2)
 
 
+def encounter_rate_by_cell(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters per thousand aircraft-minutes per day and one-degree cell,
+    so busy airspace is not mistaken for risky airspace."""
+    pos = clean_positions_of(detection_reports(spark, root)).where(F.col("snapshot_ts").isNotNull())
+    enc = detect_from_positions(pos, airports(spark, root))
+    return tracks.encounter_rates(pos, enc)
+
+
 def airspace_density(spark: SparkSession, root: str) -> DataFrame:
     """Per file, the ten busiest 0.1-degree cells by distinct aircraft."""
     return tracks.airspace_density(clean_positions_table(spark, root))

@@ -233,6 +233,20 @@ SELECT k.icao, k.pos_time, k.lat, k.lon, k.alt, k.track,
 FROM tracks k, pair
 WHERE k.icao IN (i1, i2) AND EXISTS (SELECT 1 FROM secs s WHERE abs(k.pos_time - s.t) <= 120)"""
 
+ENCOUNTER_RATE_BY_CELL_SQL = "WITH " + _detection() + f""",
+enc AS ({_encounters_select()}),
+traffic AS (
+  SELECT {_utc_date('pos_time')} AS event_date, CAST(floor(lat) AS INTEGER) AS cell_lat,
+         CAST(floor(lon) AS INTEGER) AS cell_lon, count(DISTINCT (icao, floor(pos_time / 60))) AS aircraft_minutes
+  FROM clean_positions WHERE snapshot_ts IS NOT NULL GROUP BY 1, 2, 3),
+hits AS (
+  SELECT event_date, CAST(floor(lat_a) AS INTEGER) AS cell_lat, CAST(floor(lon_a) AS INTEGER) AS cell_lon,
+         count(*) AS encounters
+  FROM enc GROUP BY 1, 2, 3)
+SELECT t.event_date, t.cell_lat, t.cell_lon, t.aircraft_minutes, coalesce(h.encounters, 0) AS encounters,
+       coalesce(h.encounters, 0) * 1000.0 / t.aircraft_minutes AS rate_per_1000
+FROM traffic t LEFT JOIN hits h USING (event_date, cell_lat, cell_lon)"""
+
 AIRSPACE_DENSITY_SQL = _with(_reports_cte(), _points_cte(), _dedup_cte()) + """
 SELECT snapshot_ts, CAST(rank AS INTEGER) AS rank, cell_lat, cell_lon, aircraft, positions FROM (
   SELECT *, row_number() OVER (PARTITION BY snapshot_ts
@@ -555,6 +569,7 @@ REFERENCE_SQL = {
     "minute_traffic": MINUTE_TRAFFIC_SQL,
     "aircraft_tracks": AIRCRAFT_TRACKS_SQL,
     "pair_full_track": PAIR_FULL_TRACK_SQL,
+    "encounter_rate_by_cell": ENCOUNTER_RATE_BY_CELL_SQL,
     "airspace_density": AIRSPACE_DENSITY_SQL,
     "file_minutes": FILE_MINUTES_SQL,
     "trail_quality": TRAIL_QUALITY_SQL,
