@@ -89,9 +89,8 @@ def reports_for_detection(feed: DataFrame, max_files: int = 500_000, shuffle_bel
         return reports_from_feed(feed)
     files = feed.groupBy("source_file").agg(
         F.min("received_at").alias("_first"), F.count_distinct("received_at").alias("_deliveries")
-    ).persist()
+    )
     if files.count() > max_files:
-        files.unpersist()
         return reports_from_feed(feed)
     cols = list(feed.columns)
     tagged = spread(feed).join(F.broadcast(files), "source_file")
