@@ -331,7 +331,9 @@ def episodes(archive: DataFrame, gap_s: int = 60) -> DataFrame:
         F.when(F.col("tmin") - F.col("prev_tmax") <= gap_s, F.col("prev_bucket")).otherwise(F.col("bucket")).alias("parent"),
     )
     roots = chain_roots(linked, pair, "bucket", "parent")
-    tagged = rows.join(roots, [*pair, "bucket"], "inner")
+    # Partitioned by every join key, so a busy pair is never gathered on its
+    # addresses alone.
+    tagged = rows.join(roots.repartition(*pair, "bucket"), [*pair, "bucket"], "inner")
     closest = F.min_by(F.col("PosTime"), F.struct(F.round("Distance", 6), "PosTime"))
     agg = tagged.groupBy(*pair, "root").agg(
         F.min("PosTime").alias("start_time"),

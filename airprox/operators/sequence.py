@@ -92,6 +92,10 @@ def _number_sorted(ranged: DataFrame, group: list[str], name: str) -> DataFrame:
     if not group:
         # One row per partition: bounded by the partition count.
         offsets = F.broadcast(offsets)
+    else:
+        # Partition by every join key, so the join never co-partitions on
+        # the group alone and a busy group stays spread over tasks.
+        offsets = offsets.repartition(_PID, *group)
     joined = ranged.join(offsets, [_PID, *group], "inner")
     seq = (F.col(_BEFORE) + F.col(_POS) - F.col(_FIRST) + 1).cast("int")
     return joined.withColumn(name, seq).drop(_POS, _PID, _FIRST, _BEFORE)
