@@ -53,14 +53,17 @@ def _high_rows(min_alt_ft: int = HIGH_ALT_FT) -> Column:
 
 
 def _participants(archive: DataFrame) -> DataFrame:
-    """One row per (archive row, address in it): side a always, side b unless
-    it repeats side a's address. ``partner`` is the other address."""
+    """One row per (archive row, address in it). ``counts_row`` is false on
+    side b where it repeats side a's address; ``partner`` is the other side's
+    address, null where that is the same."""
     sides = F.array(
         F.struct(F.lit("a").alias("side"), _a().alias("icao"), _b().alias("partner")),
         F.struct(F.lit("b").alias("side"), _b().alias("icao"), _a().alias("partner")),
     )
     exploded = archive.select("PosTime", "Alt", "Distance", F.inline(sides))
-    return exploded.withColumn("counts_row", ~((F.col("side") == "b") & (F.col("icao") == F.col("partner"))))
+    return exploded.withColumn("counts_row", ~((F.col("side") == "b") & (F.col("icao") == F.col("partner")))).withColumn(
+        "partner", F.nullif("partner", "icao")
+    )
 
 
 def daily_stats(archive: DataFrame) -> DataFrame:
@@ -400,11 +403,14 @@ def closure_rates(archive: DataFrame, gap_s: int = 60) -> DataFrame:
 
 def contact_components(archive: DataFrame) -> DataFrame:
     """Label each address with the least address linked to it through any
-    chain of stored rows, with its component size and direct partners."""
+    chain of stored rows, with its component size and its direct partners:
+    the addresses that share a row with it, itself included where both sides
+    of a row carry it."""
     edges = archive.select(_a().alias("src"), _b().alias("dst")).where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
     comp = connected_components(edges)
     sizes = comp.groupBy("component").agg(_rows().alias("size"))
-    partners = _participants(archive).groupBy("icao").agg(F.count_distinct("partner").alias("direct_partners"))
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    partners = both.groupBy(F.col("src").alias("icao")).agg(F.count_distinct("dst").alias("direct_partners"))
     return comp.join(sizes, "component").join(partners, comp["node"] == partners["icao"], "left").select(
         comp["node"].alias("icao"),
         "component",

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from airprox.session import checkpoint_dir
 
-# Safety net: the label loops normally end in a few rounds.
-MAX_ROUNDS = 200
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Store ``df`` with a reliable checkpoint (one job computes and writes
@@ -24,15 +21,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-_cut = materialize
-
-
-def _keep(df: DataFrame, round_no: int) -> DataFrame:
-    """Materialise one round in the checkpoint folder, so each round starts
-    from stored labels and a lost executor never replays earlier rounds."""
-    return _cut(df)
-
-
 def connected_components(edges: DataFrame, group: list[str] | None = None, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the least node of its connected component.
 
@@ -50,10 +38,10 @@ def connected_components(edges: DataFrame, group: list[str] | None = None, src:
         F.col("u").isNotNull() & F.col("v").isNotNull()
     )
     both = e.unionByName(e.select(*group, F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    both = _cut(both)
-    labels = _cut(both.groupBy(*group, "u").agg(F.least(F.min("v"), F.col("u")).alias("label")))
+    both = materialize(both)
+    labels = materialize(both.groupBy(*group, "u").agg(F.least(F.min("v"), F.col("u")).alias("label")))
 
-    for round_no in range(MAX_ROUNDS):
+    while True:
         # Least label seen among the neighbours.
         seen = both.join(labels.withColumnRenamed("u", "v").withColumnRenamed("label", "nl"), [*group, "v"]).groupBy(
             *group, "u"
@@ -73,11 +61,10 @@ def connected_components(edges: DataFrame, group: list[str] | None = None, src:
             jumped = jumped.join(parent, [*group, "new"], "left").select(
                 *group, "u", "label", F.least("new", F.coalesce("jump", "new")).alias("new")
             )
-        jumped = _keep(jumped, round_no)
+        jumped = materialize(jumped)
         if jumped.where(F.col("new") != F.col("label")).limit(1).count() == 0:
             return jumped.select(*group, F.col("u").alias("node"), F.col("new").alias("component"))
         labels = jumped.select(*group, "u", F.col("new").alias("label"))
-    raise RuntimeError("connected components did not converge")
 
 
 def chain_roots(nodes: DataFrame, keys: list[str], node: str, parent: str) -> DataFrame:
@@ -89,13 +76,12 @@ def chain_roots(nodes: DataFrame, keys: list[str], node: str, parent: str) -> Da
     about log2(L) rounds. Output: keys, node, ``root``.
     """
     cur = nodes.select(*keys, F.col(node).alias("n"), F.col(parent).alias("p"))
-    cur = _cut(cur)
-    for round_no in range(MAX_ROUNDS):
+    cur = materialize(cur)
+    while True:
         nxt = cur.join(
             cur.select(*keys, F.col("n").alias("p"), F.col("p").alias("pp")), [*keys, "p"], "left"
         ).select(*keys, "n", "p", F.coalesce("pp", "p").alias("pp"))
-        nxt = _keep(nxt, round_no)
+        nxt = materialize(nxt)
         if nxt.where(F.col("pp") != F.col("p")).limit(1).count() == 0:
             return nxt.select(*keys, F.col("n").alias(node), F.col("pp").alias("root"))
         cur = nxt.select(*keys, "n", F.col("pp").alias("p"))
-    raise RuntimeError("chain roots did not converge")

@@ -128,6 +128,12 @@ def by_second(points: DataFrame, per_file: bool = True) -> DataFrame:
 
 def positions(reports: DataFrame, zero_is_null: bool = True, per_file: bool = True, min_alt_ft: int = DEFAULT.min_alt_ft) -> DataFrame:
     """Reports to clean positions: complete, decoded, deduplicated, filtered,
-    partitioned by second for pairing."""
-    points = by_second(decode_trails(complete_reports(reports), zero_is_null=zero_is_null), per_file)
+    partitioned by second for pairing.
+
+    Points without a time are a group of their own in the dedup and are never
+    clean, so they are left out before the shuffle, where they would all meet
+    in one task.
+    """
+    points = decode_trails(complete_reports(reports), zero_is_null=zero_is_null)
+    points = by_second(points.where(F.col("pos_time").isNotNull()), per_file)
     return clean_positions(first_point_per_second(points, per_file=per_file), min_alt_ft).select(*POSITION_COLUMNS)

@@ -27,7 +27,7 @@ from airprox.operators.positions import positions as clean_positions_of
 from airprox.schemas import POSITION_COLUMNS
 from airprox.session import checkpoint_dir
 from airprox.sources.export import read_json, write_json
-from airprox.sources.tables import archive_encounters, read_table, reports_for_detection, reports_from_feed
+from airprox.sources.tables import archive_encounters, read_table, reports_from_feed
 
 # Map point and day used when no parameters are given: the busiest airport
 # area of the archive, on the day the archive holds twice.
@@ -52,11 +52,6 @@ def reports(spark: SparkSession, root: str) -> DataFrame:
     return reports_from_feed(feed(spark, root))
 
 
-def detection_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Reports for the detection, without shuffling a large feed."""
-    return reports_for_detection(feed(spark, root))
-
-
 def airports(spark: SparkSession, root: str) -> DataFrame:
     """The airport dimension table."""
     return read_table(spark, root, "airports")
@@ -73,7 +68,8 @@ def stored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def busiest_stored_pair(spark: SparkSession, root: str) -> tuple[str, str]:
-    """The ordered pair with the most archive rows (ties by address)."""
+    """The ordered pair with the most archive rows (ties by address); two
+    empty strings, which no row has, if the archive is empty."""
     row = (
         archive(spark, root)
         .groupBy("Icao", "_Icao")
@@ -81,7 +77,7 @@ def busiest_stored_pair(spark: SparkSession, root: str) -> tuple[str, str]:
         .orderBy(F.col("n").desc(), "Icao", "_Icao")
         .first()
     )
-    return row["Icao"], row["_Icao"]
+    return (row["Icao"], row["_Icao"]) if row else ("", "")
 
 
 def busiest_detected_pair(encounters: DataFrame) -> tuple[str, str] | None:
@@ -135,28 +131,28 @@ def airport_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def encounters(spark: SparkSession, root: str) -> DataFrame:
     """Close pairs away from airports: the detected encounters."""
-    return detect_encounters(detection_reports(spark, root), airports(spark, root))
+    return detect_encounters(reports(spark, root), airports(spark, root))
 
 
 def encounters_global_scope(spark: SparkSession, root: str) -> DataFrame:
     """Encounters with dedup and pairing across all files, one row per second and pair."""
-    return detect_encounters(detection_reports(spark, root), airports(spark, root), per_file=False)
+    return detect_encounters(reports(spark, root), airports(spark, root), per_file=False)
 
 
 def encounters_keep_zero(spark: SparkSession, root: str) -> DataFrame:
     """Encounters when trail values of exactly zero are real values, not missing ones."""
-    return detect_encounters(detection_reports(spark, root), airports(spark, root), zero_is_null=False)
+    return detect_encounters(reports(spark, root), airports(spark, root), zero_is_null=False)
 
 
 def airport_excluded_encounters(spark: SparkSession, root: str) -> DataFrame:
     """Close pairs dropped near airports, with the match count and the nearest airport."""
-    return near_airports(close_pairs_of(detection_reports(spark, root)), airports(spark, root))
+    return near_airports(close_pairs_of(reports(spark, root)), airports(spark, root))
 
 
 def airport_exclusion_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per airport, the close pairs it explained away; for tuning the
     airport box and height."""
-    return airport_exclusions(close_pairs_of(detection_reports(spark, root)), airports(spark, root))
+    return airport_exclusions(close_pairs_of(reports(spark, root)), airports(spark, root))
 
 
 def minute_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -212,7 +208,7 @@ def pair_full_track(spark: SparkSession, root: str, icao1: str | None = None, ic
 def encounter_rate_by_cell(spark: SparkSession, root: str) -> DataFrame:
     """Encounters per thousand aircraft-minutes per day and one-degree cell,
     so busy airspace is not mistaken for risky airspace."""
-    pos = clean_positions_of(detection_reports(spark, root)).where(F.col("snapshot_ts").isNotNull())
+    pos = clean_positions_of(reports(spark, root)).where(F.col("snapshot_ts").isNotNull())
     enc = detect_from_positions(pos, airports(spark, root))
     return tracks.encounter_rates(pos, enc)
 

@@ -456,10 +456,10 @@ SELECT {_DATE} AS event_date, CAST(floor(Lat) AS INTEGER) AS cell_lat, CAST(floo
 FROM encounter_archive GROUP BY 1, 2, 3"""
 
 _PARTICIPANTS = """
-p AS (SELECT 'a' AS side, Icao AS icao, _Icao AS partner, PosTime, Alt, Distance, true AS counts_row
+p AS (SELECT 'a' AS side, Icao AS icao, nullif(_Icao, Icao) AS partner, PosTime, Alt, Distance, true AS counts_row
       FROM encounter_archive
       UNION ALL
-      SELECT 'b', _Icao, Icao, PosTime, Alt, Distance, NOT (_Icao = Icao) FROM encounter_archive)"""
+      SELECT 'b', _Icao, nullif(Icao, _Icao), PosTime, Alt, Distance, NOT (_Icao = Icao) FROM encounter_archive)"""
 
 BUSIEST_AIRCRAFT_SQL = f"WITH {_PARTICIPANTS}" + """
 SELECT CAST(row_number() OVER (ORDER BY partners DESC, rows DESC, icao) AS INTEGER) AS rank, * FROM (

@@ -22,12 +22,17 @@ class AirportLoad:
     rejected: DataFrame
 
 
-def load_airports(spark: SparkSession, path: str) -> AirportLoad:
+def load_airports(spark: SparkSession, path: str, store: str | None = None) -> AirportLoad:
     """Read airports with a fixed schema, setting aside unusable lines.
 
-    A line is accepted when it parses and its lat, lon and elevation are all
-    present numbers. Since a null field never matches an airport, matching
-    against the accepted rows equals matching against every line.
+    A line is accepted when its lat, lon and elevation are all present
+    numbers, whatever else is wrong with it. Since a null field never matches
+    an airport, matching against the accepted rows equals matching against
+    every line.
+
+    With ``store`` the file is read once and both sets are kept there,
+    replacing those of an earlier load; ``rejected.count()`` then only reads
+    the stored lines.
     """
     raw = (
         spark.read.schema(_WITH_CORRUPT)
@@ -35,14 +40,18 @@ def load_airports(spark: SparkSession, path: str) -> AirportLoad:
         .option("columnNameOfCorruptRecord", _CORRUPT)
         .json(path)
     )
-    usable = F.col(_CORRUPT).isNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("elevation").isNotNull()
-    accepted = raw.where(usable).select("airport_id", "ident", "lat", "lon", "elevation")
-    rejected = raw.where(~usable | usable.isNull()).select(
-        "airport_id",
-        "ident",
-        F.coalesce(F.col(_CORRUPT), F.to_json(F.struct("airport_id", "ident", "lat", "lon", "elevation"))).alias("line"),
+    usable = F.lit(True)
+    for c in ("lat", "lon", "elevation"):
+        usable = usable & F.col(c).isNotNull() & ~F.isnan(c)
+    fields = ["airport_id", "ident", "lat", "lon", "elevation"]
+    lines = raw.select(*fields, F.coalesce(F.col(_CORRUPT), F.to_json(F.struct(*fields))).alias("line"), usable.alias("usable"))
+    if store is not None:
+        lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("usable").parquet(store)
+        lines = spark.read.schema(lines.schema).parquet(store)
+    return AirportLoad(
+        accepted=lines.where("usable").select(*fields),
+        rejected=lines.where("not usable").select("airport_id", "ident", "line"),
     )
-    return AirportLoad(accepted=accepted, rejected=rejected)
 
 
 def usable_airports(airports: DataFrame) -> DataFrame:

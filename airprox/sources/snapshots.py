@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airprox.functions.timefmt import SECONDS_PER_DAY, day_bounds, minute_file_name, parse_day, snapshot_ts_of
+from airprox.operators.joins import broadcast_if_small
 from airprox.schemas import RAW_TO_SNAKE, SNAPSHOT
 
 CORRUPT = "_corrupt_record"
@@ -45,6 +46,19 @@ def read_snapshots(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def documents(snapshots: DataFrame) -> DataFrame:
+    """Small columns about every parsed document, beside its list: a number of
+    its own, whether it was corrupt, had no list, and the list's length."""
+    return snapshots.select(
+        "snapshot_ts",
+        F.monotonically_increasing_id().alias("document"),
+        F.col(CORRUPT).isNotNull().alias("corrupt"),
+        F.col("acList").isNull().alias("no_list"),
+        F.when(F.col("acList").isNotNull(), F.size("acList")).alias("n"),
+        "acList",
+    )
+
+
 def unnest_reports(snapshots: DataFrame) -> DataFrame:
     """One row per list element: snapshot_ts, report_idx and the renamed fields.
 
@@ -53,20 +67,34 @@ def unnest_reports(snapshots: DataFrame) -> DataFrame:
     exploded = snapshots.where(F.col("acList").isNotNull()).select(
         "snapshot_ts", F.posexplode("acList").alias("report_idx", "r")
     )
-    return exploded.select(
+    return renamed(exploded)
+
+
+def renamed(elements: DataFrame) -> DataFrame:
+    """List elements ``r`` as report columns in our naming."""
+    return elements.select(
         "snapshot_ts",
         "report_idx",
         *[F.col(f"r.{raw}").alias(snake) for raw, snake in RAW_TO_SNAKE.items()],
     )
 
 
+def read_day(spark: SparkSession, root: str, day: str | _dt.date) -> DataFrame:
+    """The parsed minute files of one UTC day; no rows for a day without files."""
+    glob = day_glob(root, day)
+    if list_files(spark, glob):
+        return read_snapshots(spark, glob)
+    columns = [T.StructField("file_path", T.StringType()), T.StructField("snapshot_ts", T.LongType())]
+    return spark.createDataFrame([], T.StructType(columns + SNAPSHOT_WITH_CORRUPT.fields))
+
+
 def read_day_reports(spark: SparkSession, root: str, day: str) -> DataFrame:
     """Reports of one UTC day's minute files (only ``root/D/D-HHMMZ.json``).
 
     Every parsed document counts; the daily job, which stages the parse,
     also leaves out files holding more than one document.
     """
-    return unnest_reports(read_snapshots(spark, day_glob(root, day)))
+    return unnest_reports(read_day(spark, root, day))
 
 
 def list_files(spark: SparkSession, glob: str) -> list[tuple[str, int]]:
@@ -79,44 +107,39 @@ def list_files(spark: SparkSession, glob: str) -> list[tuple[str, int]]:
     return [(st.getPath().toString(), int(st.getLen())) for st in statuses if st.isFile()]
 
 
-def file_summaries(snapshots: DataFrame) -> DataFrame:
+def file_summaries(parsed: DataFrame) -> DataFrame:
     """Per minute: corrupt flag, missing-list flag and the number of list
-    elements; small columns only. A file that parses into more than one
-    document (a top-level array, say) counts as corrupt."""
-    per_row = snapshots.select(
-        "snapshot_ts",
-        F.col(CORRUPT).isNotNull().alias("corrupt"),
-        F.col("acList").isNull().alias("no_list"),
-        F.size("acList").alias("n"),
-    )
-    return per_row.groupBy("snapshot_ts").agg(
+    elements, from the small columns of :func:`documents`. A file that parses
+    into more than one document (a top-level array, say) is marked."""
+    return parsed.groupBy("snapshot_ts").agg(
         F.bool_or("corrupt").alias("_corrupt"),
-        (F.count(F.lit(1)) > 1).alias("_multi"),
+        (F.min("document") < F.max("document")).alias("_multi"),
         F.bool_and("no_list").alias("_no_list"),
         F.max("n").alias("_n"),
     )
 
 
 def stage_snapshots(spark: SparkSession, root: str, day: str, staged_path: str) -> DataFrame:
-    """Parse one UTC day's minute files once and store them as Parquet.
+    """Parse one UTC day's minute files once and store one row per report.
 
-    JSON parsing is the costly step; the audit then reads only the small
-    per-file columns and the detection only the report lists.
+    JSON parsing is the costly step and takes one task per file; from the
+    stored rows the detection can be split at will, and the audit reads only
+    the small columns. A document without reports keeps one row whose
+    ``report_idx`` is null.
     """
-    d = parse_day(day)
-    parsed = read_snapshots(spark, day_glob(root, d)).select(
-        "snapshot_ts", "file_path", "acList", F.col(CORRUPT).isNotNull().alias("_corrupt_flag")
-    )
-    parsed.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    # A file that parsed into several documents (a top-level array) is not
-    # one snapshot; it is left out, so the audit reports it unreadable and
-    # the detection skips it. The set is counted first and is at most one
-    # row per file of the day.
-    multi = staged.groupBy("snapshot_ts").count().where(F.col("count") > 1).select("snapshot_ts")
-    if multi.count() > 0:
-        staged = staged.join(F.broadcast(multi), "snapshot_ts", "left_anti")
-    return staged.select("snapshot_ts", "file_path", "acList", F.when(F.col("_corrupt_flag"), F.lit("")).alias(CORRUPT))
+    parsed = documents(read_day(spark, root, parse_day(day)))
+    rows = parsed.select(*parsed.columns[:-1], F.posexplode_outer("acList").alias("report_idx", "r"))
+    rows.write.mode("overwrite").parquet(staged_path)
+    return spark.read.schema(rows.schema).parquet(staged_path)
+
+
+def staged_reports(staged: DataFrame) -> DataFrame:
+    """Reports of the staged rows. A file that parsed into several documents
+    is not one snapshot and is left out; the audit calls it unreadable. The
+    set of those is at most one row per file of the day."""
+    multi = file_summaries(staged).where("_multi").select("snapshot_ts")
+    single = staged.where(F.col("report_idx").isNotNull()).join(broadcast_if_small(multi), "snapshot_ts", "left_anti")
+    return renamed(single)
 
 
 def audit_day(spark: SparkSession, root: str, day: str, parsed: DataFrame | None = None) -> DataFrame:
@@ -126,8 +149,9 @@ def audit_day(spark: SparkSession, root: str, day: str, parsed: DataFrame | None
     empty file too), ``no_list`` (acList absent or null), ``empty`` (no
     elements) or ``ok``; ``reports`` counts list elements for ok and empty.
     Files are listed from file-system metadata; ``parsed`` may pass the
-    day's already parsed files (see :func:`stage_snapshots`), otherwise they
-    are parsed with the same fixed-schema read the detection uses.
+    day's staged rows (see :func:`stage_snapshots`), otherwise the files are
+    parsed with the same fixed-schema read the detection uses. A day without
+    any file has 1,440 missing minutes.
     """
     d = parse_day(day)
     start, _ = day_bounds(d)
@@ -139,7 +163,7 @@ def audit_day(spark: SparkSession, root: str, day: str, parsed: DataFrame | None
     listed = spark.createDataFrame(list_files(spark, glob), "path string, length long").select(
         snapshot_ts_of(F.col("path"), anchored=False).alias("snapshot_ts"), F.col("length")
     )
-    summary = file_summaries(parsed if parsed is not None else read_snapshots(spark, glob))
+    summary = file_summaries(parsed if parsed is not None else documents(read_day(spark, root, d)))
     joined = minutes.join(listed, "snapshot_ts", "left").join(summary, "snapshot_ts", "left")
     status = (
         F.when(F.col("length").isNull(), "missing")

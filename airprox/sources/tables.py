@@ -32,11 +32,7 @@ def reports_from_feed(feed: DataFrame) -> DataFrame:
     report fields renamed (``trail`` is the packed ``Cos`` array; ``pos_time``
     is still milliseconds here).
     """
-    return _renamed(first_deliveries(feed))
-
-
-def _renamed(firsts: DataFrame) -> DataFrame:
-    return firsts.select(
+    return first_deliveries(feed).select(
         "source_file",
         "received_at",
         snapshot_ts_of(F.col("source_file")).alias("snapshot_ts"),
@@ -45,68 +41,6 @@ def _renamed(firsts: DataFrame) -> DataFrame:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer scan partitions than cores over all cores.
-
-    Large inputs split into many scan tasks by themselves and are returned
-    as they are; a single small file would otherwise decode trails in one
-    task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def _estimated_bytes(df: DataFrame) -> int | None:
-    """Planner's size estimate (from file sizes; no job is run), or None
-    where the session does not expose its plans."""
-    jdf = getattr(df, "_jdf", None)
-    if jdf is None:
-        return None
-    return int(str(jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def reports_for_detection(feed: DataFrame, max_files: int = 500_000, shuffle_below_bytes: int = 1 << 30) -> DataFrame:
-    """Reports of each file's earliest delivery, for the detection only.
-
-    Same reports as :func:`reports_from_feed`, except that a report repeated
-    identically inside one delivery may appear twice; the detection's
-    one-point-per-aircraft-and-second dedup collapses such copies, so the
-    encounters are the same.
-
-    Rows of a file's first delivery are always first for their report, so
-    they are kept with a broadcast of one row per file and no shuffle of the
-    wide rows. Only rows of later deliveries, if any, are checked by report
-    key against the file's earlier deliveries. The per-file table is counted
-    first; above ``max_files`` files (about 30 MB) the exact shuffle of
-    :func:`reports_from_feed` is used instead. So is it for feeds under
-    ``shuffle_below_bytes``, where one shuffle costs less than the extra
-    small jobs.
-    """
-    size = _estimated_bytes(feed)
-    if size is None or size < shuffle_below_bytes:
-        return reports_from_feed(feed)
-    files = feed.groupBy("source_file").agg(
-        F.min("received_at").alias("_first"), F.count_distinct("received_at").alias("_deliveries")
-    )
-    if files.count() > max_files:
-        return reports_from_feed(feed)
-    cols = list(feed.columns)
-    tagged = spread(feed).join(F.broadcast(files), "source_file")
-    first = tagged.where(F.col("received_at") == F.col("_first")).select(*cols)
-    if files.where(F.col("_deliveries") > 1).limit(1).count() == 0:
-        return _renamed(first)
-    later = tagged.where(F.col("received_at") > F.col("_first"))
-    earliest = (
-        tagged.where(F.col("_deliveries") > 1)
-        .groupBy("source_file", "report_idx")
-        .agg(F.min("received_at").alias("_earliest"))
-    )
-    late_firsts = later.join(earliest, ["source_file", "report_idx"]).where(F.col("received_at") == F.col("_earliest"))
-    return _renamed(first.unionByName(late_firsts.select(*cols)))
-
-
 def archive_encounters(archive: DataFrame) -> DataFrame:
     """Stored archive rows in query naming, repeats kept.
 

@@ -1,6 +1,12 @@
 from pyspark.sql import functions as F
 
-from airprox.operators.positions import clean_positions, decode_trails, first_point_per_second, validate_reports
+from airprox.operators.positions import (
+    clean_positions,
+    decode_trails,
+    first_point_per_second,
+    positions,
+    validate_reports,
+)
 from helpers import T0, report, reports_df
 
 
@@ -79,19 +85,15 @@ def test_empty_registration_counts_as_present(spark):
     assert clean_positions(decode_trails(reports_df(spark, rows))).where(F.col("reg") == "").count() == 1
 
 
-def test_detection_reports_without_wide_shuffle_match_exact_path(spark, data_root):
-    import os
-
-    from airprox.plans.detection import detect_encounters
-    from airprox.sources.tables import read_table, reports_for_detection, reports_from_feed
-
-    root = os.path.join(data_root, "odd")
-    feed = read_table(spark, root, "aircraft_reports")
-    airports = read_table(spark, root, "airports")
-    exact = detect_encounters(reports_from_feed(feed), airports)
-    fast = detect_encounters(reports_for_detection(feed, shuffle_below_bytes=0), airports)
-    assert exact.count() == fast.count() > 0
-    assert exact.exceptAll(fast).count() == 0 and fast.exceptAll(exact).count() == 0
+def test_points_without_a_time_stay_out_of_the_shuffle(spark):
+    timed = [10.0, 20.0, 1000.0 * T0, 900.0]
+    rows = [report(f"{i:06X}", [10.0, 20.0, None, 900.0] * 5 + timed, idx=i) for i in range(40)]
+    for per_file in (True, False):
+        found = positions(reports_df(spark, rows), per_file=per_file)
+        assert found.count() == 40
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        below = plan[plan.index("RepartitionByExpression") :]
+        assert "isnotnull" in below and "pos_time" in below[: below.index("Generate")]
 
 
 def _decode_in_python(trail, zero_is_null=True):
