@@ -111,7 +111,10 @@ def slots(sources: DataFrame, block: int) -> DataFrame:
         .where("draws > 0")
     )
     chunks = drawn.withColumn("chunk", F.explode(F.expr(f"sequence(0, (draws - 1) div {CHUNK})")))
-    chunks = chunks.repartition("number", "chunk")
+    # A fixed number of partitions: the few rows here become many below, which
+    # the planner cannot know when it merges small partitions.
+    partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = chunks.repartition(partitions, "number", "chunk")
     draw = F.expr(f"sequence(chunk * {CHUNK}, least(draws, (chunk + 1) * {CHUNK}) - 1)")
     draws = chunks.withColumn("draw", F.explode(draw)).withColumn("pass", F.expr("draw div blocks"))
     return draws.select(
@@ -159,7 +162,8 @@ def mix(
     pieces = placed.where("size > 0").select("number", "at", "size", F.explode(span).alias("block"))
     begin = F.greatest(F.col("at"), F.col("block") * block)
     end = F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * block)
-    parts = slots(sources, block).join(pieces, ["number", "block"])
+    # For the same reason neither side may be broadcast on its estimated size.
+    parts = slots(sources, block).hint("shuffle_merge").join(pieces, ["number", "block"])
     return parts.select(
         F.expr(f"slot div {shard}").alias("shard"),
         "slot",
