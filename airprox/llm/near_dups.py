@@ -134,9 +134,9 @@ def plausible(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets are similar enough.
 
-    Only texts that occur in a pair are moved; ``texts`` has ``id`` and ``text``.
+    Only texts that occur in a pair are moved; ``texts`` has ``id`` and
+    ``text``, and ``pairs`` should be stored, since it is read twice.
     """
-    pairs = materialize(pairs.select("a", "b"))
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = texts.join(broadcast_if_small(ids), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
     named = lambda c: wanted.select(F.col("id").alias(c), F.col("text").alias(f"t{c}"))
@@ -196,25 +196,27 @@ def near_duplicates(
     texts = docs.select(F.col(quoted(doc_id)).alias("id"), F.col(quoted(text)).alias("text"))
 
     buckets = firsts.select("id", F.explode("bands").alias("key"))
+    shared = buckets.groupBy("key").count().where("count > 1").drop("count")
+    buckets = materialize(buckets.join(shared, "key"))
     pairs = materialize(plausible(proposals(buckets), firsts, percent))
-    # The best proposal for each id joins most copies; others are only checked
-    # where they could still bring components together.
-    tried = pairs.groupBy("b").agg(F.max_by("a", F.struct("e", -F.col("a"))).alias("a")).select("a", "b")
+    # The best proposal for each id joins most copies. Others are only checked
+    # where two steps along those links do not yet bring the ends together.
+    tried = pairs.groupBy("b").agg(F.max_by("a", F.struct("e", -F.col("a"))).alias("a"))
+    tried = materialize(tried.select("a", "b"))
     links = confirm(tried, texts, size, percent)
-    labels = connected_components(links, src="a", dst="b")
-    rest = apart(pairs.select("a", "b").join(tried, ["a", "b"], "left_anti"), labels)
-    divides = False
+    up = links.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    second = up.select(F.col("node").alias("component"), F.col("component").alias("higher"))
+    up = up.join(second, "component", "left").select("node", F.coalesce("higher", "component").alias("component"))
+    rest = materialize(apart(pairs.select("a", "b").join(tried, ["a", "b"], "left_anti"), up))
+    found = confirm(rest, texts, size, percent)
     while True:
-        found = confirm(rest, texts, size, percent)
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            labels = connected_components(links, src="a", dst="b")
-        elif divides:
-            break
-        tried = materialize(tried.unionByName(rest))
-        buckets, divides = divided(buckets, labels, firsts), True
+        links, tried = links.unionByName(found), tried.unionByName(rest)
+        labels = connected_components(links, src="a", dst="b")
+        buckets = divided(buckets, labels, firsts)
         rest = plausible(apart(proposals(buckets), labels), firsts, percent).select("a", "b")
-        rest = rest.join(tried, ["a", "b"], "left_anti")
+        rest = materialize(rest.join(tried, ["a", "b"], "left_anti"))
+        if rest.isEmpty() or (found := confirm(rest, texts, size, percent)).isEmpty():
+            break
 
     groups = classes.join(labels, F.col("first") == F.col("node"), "left")
     groups = groups.select("digest", F.coalesce("component", "first").alias("component"))
