@@ -5,14 +5,14 @@ in steps, each on far fewer documents than the one before:
 
 1. Texts with equal sets form one class, and only its smallest id goes on.
 2. MinHash values, five to a band, put similar sets into common buckets. A
-   bucket proposes its smallest id, its leader, to all other members, so a
+   bucket proposes one id, its leader, to all other members, so a
    bucket of any size makes one proposal per member, never all pairs.
 3. Of each minimum only the low bits are kept, packed into machine words.
    Counting equal bits, corrected for chance agreement, estimates the
    similarity of a proposed pair and drops the hopeless ones.
 4. The full sets confirm what is left, and confirmed links are joined into
-   components. Buckets that still hold several components are divided by a
-   second band and propose again, until no new link turns up.
+   components. Buckets that still hold several are divided into the ids that
+   share two of them, and random members propose, until no new link turns up.
 """
 
 from __future__ import annotations
@@ -112,10 +112,21 @@ def least_estimate(percent: int, deviations: float = 5.0) -> float:
     return percent / 100 - deviations * math.sqrt(equal * (1 - equal) / SLOTS) / (1 - chance)
 
 
-def proposals(buckets: DataFrame) -> DataFrame:
-    """``a`` the least id of each bucket, ``b`` every other member."""
-    leaders = buckets.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
-    return buckets.join(leaders, "key").where("id > a").select("a", F.col("id").alias("b")).distinct()
+def proposals(buckets: DataFrame, draw: int | None = None) -> DataFrame:
+    """Pairs ``a`` < ``b`` of each bucket's leader with every member that does
+    not lie in its ``component`` yet.
+
+    The leader is the least id, or with ``draw`` a random one that is another
+    for each number.
+    """
+    order = F.col("id") if draw is None else F.xxhash64("id", F.lit(draw))
+    leader = F.min(F.struct(order.alias("order"), "id", "component")).alias("leader")
+    several = F.min("component") < F.max("component")
+    leaders = buckets.groupBy("key").agg(leader, several.alias("several")).where("several")
+    leaders = leaders.select(F.col("key").alias("own"), F.col("leader.id").alias("first"), F.col("leader.component").alias("held"))
+    apart = (F.col("key") == F.col("own")) & (F.col("component") != F.col("held"))
+    found = buckets.join(leaders, apart)
+    return found.select(F.least("id", "first").alias("a"), F.greatest("id", "first").alias("b")).distinct()
 
 
 def plausible(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
@@ -156,24 +167,37 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return materialize(both.mapInArrow(check, pairs.schema))
 
 
-def apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs whose ends lie in different components."""
-    side = lambda c: labels.select(F.col("node").alias(c), F.col("component").alias(f"c{c}"))
+def roots(links: DataFrame) -> DataFrame:
+    """For each linked ``id`` an id of its component that is mostly, but not
+    always, the same for all of them: two steps towards smaller ids."""
+    up = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("parent"))
+    higher = up.select(F.col("id").alias("parent"), F.col("parent").alias("higher"))
+    return up.join(higher, "parent", "left").select("id", F.coalesce("higher", "parent").alias("component"))
+
+
+def named(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """Bucket members with the ``component`` that the links give them."""
+    found = buckets.select("id", "key").join(roots(links), "id", "left")
+    return found.select("id", "key", F.coalesce("component", "id").alias("component"))
+
+
+def apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs whose ends the links do not show to be in one component."""
+    side = lambda c: roots(links).select(F.col("id").alias(c), F.col("component").alias(f"c{c}"))
     both = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
-    return both.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select(*pairs.columns)
+    return both.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
 
 
-def divided(buckets: DataFrame, labels: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Buckets of three or more ids that hold several components, each cut
-    into smaller ones by every band."""
-    named = labels.select(F.col("node").alias("id"), "component")
-    member = buckets.join(named, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_ = member.groupBy("key").agg(
-        F.count("id").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
-    )
-    inside = buckets.join(open_.where("n > 2 and low < high").select("key"), "key")
-    finer = inside.join(firsts.select("id", F.explode("bands").alias("band")), "id")
-    return finer.select("id", F.xxhash64("key", "band").alias("key"))
+def divided(buckets: DataFrame) -> DataFrame:
+    """Smaller buckets in place of those with three or more ids that still
+    hold several components: ids that share two of them."""
+    size, low, high = F.count("id"), F.min("component"), F.max("component")
+    open_ = buckets.groupBy("key").agg(((size > 2) & (low < high)).alias("open")).where("open").select("key")
+    keys = buckets.join(open_, "key").groupBy("id").agg(F.array_sort(F.collect_set("key")).alias("keys"))
+    # An id has one key per band, so there are few pairs of them.
+    one = keys.select("id", "keys", F.posexplode("keys").alias("at", "one"))
+    other = F.explode(F.slice("keys", F.col("at") + 2, F.lit(BANDS)))
+    return one.select("id", "one", other.alias("other")).select("id", F.xxhash64("one", "other").alias("key"))
 
 
 def near_duplicates(
@@ -198,25 +222,27 @@ def near_duplicates(
     buckets = firsts.select("id", F.explode("bands").alias("key"))
     shared = buckets.groupBy("key").count().where("count > 1").drop("count")
     buckets = materialize(buckets.join(shared, "key"))
-    pairs = materialize(plausible(proposals(buckets), firsts, percent))
+    pairs = materialize(plausible(proposals(buckets.withColumn("component", F.col("id"))), firsts, percent))
     # The best proposal for each id joins most copies. Others are only checked
-    # where two steps along those links do not yet bring the ends together.
-    tried = pairs.groupBy("b").agg(F.max_by("a", F.struct("e", -F.col("a"))).alias("a"))
-    tried = materialize(tried.select("a", "b"))
+    # where the links found so far do not bring the ends together.
+    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("e", -F.col("a"))).alias("a"))
+    tried = materialize(best.select("a", "b"))
     links = confirm(tried, texts, size, percent)
-    up = links.select(F.col("b").alias("node"), F.col("a").alias("component"))
-    second = up.select(F.col("node").alias("component"), F.col("component").alias("higher"))
-    up = up.join(second, "component", "left").select("node", F.coalesce("higher", "component").alias("component"))
-    rest = materialize(apart(pairs.select("a", "b").join(tried, ["a", "b"], "left_anti"), up))
-    found = confirm(rest, texts, size, percent)
+    rest = materialize(apart(pairs.select("a", "b").join(tried, ["a", "b"], "left_anti"), links))
+    links = links.unionByName(confirm(rest, texts, size, percent))
+    tried = tried.unionByName(rest)
+
+    # Members that no leader is linked to may still be linked to each other.
+    buckets = materialize(divided(named(buckets, links)))
+    draw = 0
     while True:
-        links, tried = links.unionByName(found), tried.unionByName(rest)
-        labels = connected_components(links, src="a", dst="b")
-        buckets = divided(buckets, labels, firsts)
-        rest = plausible(apart(proposals(buckets), labels), firsts, percent).select("a", "b")
+        draw += 1
+        rest = plausible(proposals(named(buckets, links), draw), firsts, percent).select("a", "b")
         rest = materialize(rest.join(tried, ["a", "b"], "left_anti"))
         if rest.isEmpty() or (found := confirm(rest, texts, size, percent)).isEmpty():
             break
+        links, tried = links.unionByName(found), tried.unionByName(rest)
+    labels = connected_components(links, src="a", dst="b")
 
     groups = classes.join(labels, F.col("first") == F.col("node"), "left")
     groups = groups.select("digest", F.coalesce("component", "first").alias("component"))
