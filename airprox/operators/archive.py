@@ -311,29 +311,36 @@ def pair_summary_unordered(archive: DataFrame) -> DataFrame:
     return _pair_summary(archive, [_low().alias("icao_low"), _high().alias("icao_high")], [swapped])
 
 
+def episode_roots(rows: DataFrame, keys: list[str], gap_s: int) -> DataFrame:
+    """For each (keys, ``bucket``) the first bucket of its episode, ``root``.
+
+    ``rows`` has ``PosTime`` and ``bucket``, its time divided by ``gap_s``. Two
+    seconds of one bucket are always in the same episode, and a bucket links
+    to the one before it when the gap between them is at most ``gap_s``. The
+    episode is the root of that chain, found by pointer jumping, so a busy
+    pair is never ordered inside one task.
+    """
+    buckets = rows.groupBy(*keys, "bucket").agg(F.min("PosTime").alias("tmin"), F.max("PosTime").alias("tmax"))
+    prev = buckets.select(
+        *keys, (F.col("bucket") + 1).alias("bucket"), F.col("tmax").alias("prev_tmax"), F.col("bucket").alias("prev_bucket")
+    )
+    linked = buckets.join(prev, [*keys, "bucket"], "left").select(
+        *keys,
+        "bucket",
+        F.when(F.col("tmin") - F.col("prev_tmax") <= gap_s, F.col("prev_bucket")).otherwise(F.col("bucket")).alias("parent"),
+    )
+    return chain_roots(linked, keys, "bucket", "parent")
+
+
 def episodes(archive: DataFrame, gap_s: int = 60) -> DataFrame:
     """Split each unordered pair's encounter seconds into episodes separated
-    by gaps over ``gap_s`` seconds, with the closest approach of each.
-
-    Seconds are bucketed by ``gap_s``; two seconds of one bucket are always
-    in the same episode, and a bucket links to the one before it when the
-    gap between them is at most ``gap_s``. Each bucket's episode is the root
-    of its chain of links, found by pointer jumping, so a busy pair is never
-    ordered inside one task.
-    """
+    by gaps over ``gap_s`` seconds, with the closest approach of each."""
     rows = archive.select(
         _low().alias("icao_low"), _high().alias("icao_high"), "PosTime", "Distance", "Alt_Diff",
         F.floor(F.col("PosTime") / gap_s).alias("bucket"),
     )
     pair = ["icao_low", "icao_high"]
-    buckets = rows.groupBy(*pair, "bucket").agg(F.min("PosTime").alias("tmin"), F.max("PosTime").alias("tmax"))
-    prev = buckets.select(*pair, (F.col("bucket") + 1).alias("bucket"), F.col("tmax").alias("prev_tmax"), F.col("bucket").alias("prev_bucket"))
-    linked = buckets.join(prev, [*pair, "bucket"], "left").select(
-        *pair,
-        "bucket",
-        F.when(F.col("tmin") - F.col("prev_tmax") <= gap_s, F.col("prev_bucket")).otherwise(F.col("bucket")).alias("parent"),
-    )
-    roots = chain_roots(linked, pair, "bucket", "parent")
+    roots = episode_roots(rows, pair, gap_s)
     # Partitioned by every join key, so a busy pair is never gathered on its
     # addresses alone.
     tagged = rows.join(roots.repartition(*pair, "bucket"), [*pair, "bucket"], "inner")

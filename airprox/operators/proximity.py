@@ -20,7 +20,7 @@ from airprox.sources.airports import usable_airports
 
 
 def _side(df: DataFrame, suffix: str, keys: list[str]) -> DataFrame:
-    return df.select(*keys, *[F.col(c).alias(f"{c}_{suffix}") for c in SIDE_COLUMNS])
+    return df.select(*keys, *[F.col(c).alias(f"{c}_{suffix}") for c in SIDE_COLUMNS if c in df.columns])
 
 
 def candidate_pairs(
@@ -36,7 +36,8 @@ def candidate_pairs(
     altitude tests are exactly ``|a - b| <= box`` and ``|alt_a - alt_b| <
     limit`` in double precision. Side b sits in one cell; side a is copied to
     the six cells north of and beside its own, since b is never further
-    south. Each b row lives in one cell, so no pair can appear twice.
+    south. Each b row lives in one cell, so no pair can appear twice. Of the
+    identity and state fields, those that ``positions`` has are carried along.
     """
     keys = ["snapshot_ts", "pos_time"] if per_file else ["pos_time"]
     cell = band_cell_width(box_deg)
@@ -69,7 +70,7 @@ def candidate_pairs(
     # taken from the scan are far too low; never let the planner broadcast
     # this side on such an estimate.
     joined = a.hint("shuffle_merge").join(b, [*keys, "cy", "cx"], "inner").where(cond)
-    cols = [c for c in PAIR_COLUMNS if c in keys or c.endswith(("_a", "_b"))]
+    cols = [c for c in PAIR_COLUMNS if c in keys or c in joined.columns and c != "snapshot_ts"]
     return joined.select(*cols)
 
 
@@ -162,6 +163,16 @@ def away_from_airports(
     return _airport_join(pairs, airports, "left_anti", box_deg, max_height_ft).select(*pairs.columns)
 
 
+def beside_airports(
+    pairs: DataFrame,
+    airports: DataFrame,
+    box_deg: float = DEFAULT.airport_box_deg,
+    max_height_ft: float = DEFAULT.airport_max_height_ft,
+) -> DataFrame:
+    """The pairs that :func:`away_from_airports` leaves out."""
+    return _airport_join(pairs, airports, "left_semi", box_deg, max_height_ft).select(*pairs.columns)
+
+
 def near_airports(
     pairs: DataFrame,
     airports: DataFrame,

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from airprox.operators import archive as arc
 from airprox.operators import feed as fd
-from airprox.operators import present, summaries, tracks
+from airprox.operators import approaches, present, review, summaries, tracks
+from airprox.operators.graph import materialize
 from airprox.operators.positions import clean_positions, complete_reports, decode_trails, first_point_per_second, validate_reports
 from airprox.operators.proximity import airport_matches as match_airports
 from airprox.operators.proximity import candidate_pairs as pair_candidates
@@ -91,11 +92,23 @@ def busiest_detected_pair(encounters: DataFrame) -> tuple[str, str] | None:
     return None if row is None else (row["icao_a"], row["icao_b"])
 
 
+def _stored(rows: DataFrame, part: str, out: str | None, name: str) -> DataFrame:
+    """Write ``rows`` in one folder per value of ``part`` and read them back."""
+    spark = rows.sparkSession
+    path = out or f"{checkpoint_dir(spark).rstrip('/')}/{name}/{uuid.uuid4().hex[:8]}"
+    rows.write.partitionBy(part).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 # -- detection stages -----------------------------------------------------
 
-def report_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Complete reports and the quarantine of reports missing a required field, naming the fields."""
-    checked = validate_reports(reports(spark, root))
+def report_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Complete reports and the quarantine of reports missing a required field, naming the fields.
+
+    Both are stored with all their fields, apart from each other, by default
+    in a fresh folder under the checkpoint folder.
+    """
+    checked = _stored(validate_reports(reports(spark, root)), "complete", out, "reports")
     return checked.select("source_file", "report_idx", "snapshot_ts", "icao", "complete", "missing")
 
 
@@ -223,6 +236,26 @@ def encounter_clusters(spark: SparkSession, root: str) -> DataFrame:
     return tracks.encounter_clusters(encounters(spark, root))
 
 
+def encounter_triage(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every encounter with the reasons to take it for an artefact.
+
+    Real close calls and the others are stored apart, by default in a fresh
+    folder under the checkpoint folder, and read back.
+    """
+    reps = reports(spark, root)
+    enc = detect_encounters(reps, airports(spark, root))
+    found = review.triage(enc, reps, clean_positions_of(reps))
+    return _stored(found.withColumn("artefact", F.size("reasons") > 0), "artefact", out, "triage").drop("artefact")
+
+
+def interpolated_approaches(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs that came close between reported seconds, which detection by
+    equal seconds misses."""
+    points = decode_trails(complete_reports(reports(spark, root))).withColumn("icao", F.upper("icao"))
+    filled = approaches.filled_tracks(tracks.track_points(points))
+    return approaches.approaches(filled, airports(spark, root), encounters_global_scope(spark, root))
+
+
 # -- feed monitoring -------------------------------------------------------
 
 def file_minutes(spark: SparkSession, root: str) -> DataFrame:
@@ -441,3 +474,30 @@ def archive_dedup(spark: SparkSession, root: str, out: str | None = None) -> Dat
     default a fresh folder under the checkpoint folder) and read it back."""
     path = out or f"{checkpoint_dir(spark).rstrip('/')}/archives/dedup-{uuid.uuid4().hex[:8]}"
     return archive_store.rewrite_without_repeats(archive(spark, root), path)
+
+
+def archive_rebuild(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The archive as today's detection would keep it, by event date.
+
+    Measures are computed anew and repeats removed. Rows that break a rule are
+    stored apart with the rules they break; by default both go to a fresh
+    folder under the checkpoint folder.
+    """
+    checked = review.restated(archive(spark, root), airports(spark, root))
+    checked = materialize(checked)
+    path = out or f"{checkpoint_dir(spark).rstrip('/')}/archives/rebuilt-{uuid.uuid4().hex[:8]}"
+    kept = checked.where(F.size("problems") == 0).drop("problems")
+    kept.write.partitionBy("event_date").parquet(f"{path}/encounters")
+    checked.where(F.size("problems") > 0).write.parquet(f"{path}/quarantine")
+    return spark.read.schema(kept.schema).parquet(f"{path}/encounters").select(*kept.columns)
+
+
+def encounter_severity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stored encounters per day and severity. Every encounter is stored with
+    its severity, by default in a fresh folder under the checkpoint folder."""
+    return review.severity_counts(_stored(review.with_severity(archive(spark, root)), "event_date", out, "severity"))
+
+
+def encounter_hotspots(spark: SparkSession, root: str, min_pairs: int = 2) -> DataFrame:
+    """Neighbouring busy cells joined into hotspots, whatever their shape."""
+    return review.hotspots(archive(spark, root), min_pairs)

@@ -552,6 +552,96 @@ FROM encounter_archive GROUP BY 1"""
 
 ARCHIVE_DEDUP_SQL = "SELECT DISTINCT * FROM encounter_archive"
 
+ENCOUNTER_SEVERITY_SQL = f"""
+WITH c AS (SELECT {_DATE} AS event_date, least(Icao, _Icao) AS lo, greatest(Icao, _Icao) AS hi,
+                  CASE WHEN Distance < 0.25 AND Alt_Diff < 250 THEN 'high'
+                       WHEN Distance < 0.5 AND Alt_Diff < 500 THEN 'medium' ELSE 'low' END AS severity
+           FROM encounter_archive)
+SELECT d.event_date, s.severity, count(c.severity) AS rows, count(DISTINCT (c.lo, c.hi)) FILTER (WHERE c.severity IS NOT NULL) AS pairs
+FROM (SELECT DISTINCT event_date FROM c) d CROSS JOIN (VALUES ('high'), ('medium'), ('low')) s(severity)
+LEFT JOIN c ON c.event_date = d.event_date AND c.severity = s.severity GROUP BY 1, 2"""
+
+ARCHIVE_REBUILD_SQL = f"""
+WITH r AS (SELECT DISTINCT * REPLACE (abs(Alt - _Alt) AS Alt_Diff, {_haversine('Lat', '"Long"', '_Lat', '_Long')} AS Distance)
+           FROM encounter_archive)
+SELECT *, {_DATE} AS event_date FROM r
+WHERE PosTime = _PosTime AND Icao <> _Icao AND Lat < _Lat AND abs(Lat - _Lat) <= 0.01::DOUBLE
+  AND abs("Long" - _Long) <= 0.01::DOUBLE AND Alt_Diff < 1000 AND Alt > 500 AND _Alt > 500 AND Distance < 1
+  AND NOT EXISTS (SELECT 1 FROM airports ap WHERE abs(r.Lat - ap.lat) <= 0.1::DOUBLE
+                  AND abs(r."Long" - ap.lon) <= 0.1::DOUBLE AND r.Alt - ap.elevation <= 2000)"""
+
+ENCOUNTER_HOTSPOTS_SQL = f"""
+WITH RECURSIVE a AS (
+  SELECT *, {_DATE} AS event_date, CAST(floor(Lat * 10) AS INTEGER) AS y, CAST(floor("Long" * 10) AS INTEGER) AS x,
+         (least(Icao, _Icao), greatest(Icao, _Icao)) AS pair
+  FROM encounter_archive WHERE isfinite(Lat) AND isfinite("Long")),
+busy AS (SELECT y, x FROM a GROUP BY y, x HAVING count(DISTINCT pair) >= 2),
+reach(y, x, ry, rx) AS (
+  SELECT y, x, y, x FROM busy
+  UNION
+  SELECT r.y, r.x, b.y, b.x FROM reach r JOIN busy b ON abs(b.y - r.ry) <= 1 AND abs(b.x - r.rx) <= 1),
+spot AS (SELECT y, x, min((ry, rx)) AS s FROM reach GROUP BY y, x)
+SELECT any_value(s[1]) AS cell_lat, any_value(s[2]) AS cell_lon, count(DISTINCT (y, x)) AS cells, count(*) AS rows,
+       count(DISTINCT pair) AS pairs, count(DISTINCT event_date) AS days, min(Distance) AS min_distance_km,
+       min(Lat) AS south, max(Lat) AS north, min("Long") AS west, max("Long") AS east
+FROM a JOIN spot USING (y, x) GROUP BY s"""
+
+ENCOUNTER_TRIAGE_SQL = "WITH " + _detection() + f""",
+enc AS ({_encounters_select()}),
+shared AS (SELECT snapshot_ts, icao FROM reports WHERE icao IS NOT NULL
+           GROUP BY source_file, snapshot_ts, icao HAVING count(*) >= 2),
+steps AS (
+  SELECT snapshot_ts, icao, pos_time, lead(pos_time) OVER w AS next_time,
+         {_haversine('lat', 'lon', 'lead(lat) OVER w', 'lead(lon) OVER w')} / (lead(pos_time) OVER w - pos_time) AS speed
+  FROM clean_positions WINDOW w AS (PARTITION BY snapshot_ts, icao ORDER BY pos_time)),
+jump AS (SELECT snapshot_ts, icao, pos_time FROM steps WHERE speed > 0.5
+         UNION SELECT snapshot_ts, icao, next_time FROM steps WHERE speed > 0.5),
+times AS (SELECT DISTINCT least(icao_a, icao_b) AS lo, greatest(icao_a, icao_b) AS hi, pos_time AS t FROM enc),
+numbered AS (SELECT *, sum(fresh) OVER (PARTITION BY lo, hi ORDER BY t) AS run FROM (
+  SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY lo, hi ORDER BY t) <= 60 THEN 0 ELSE 1 END AS fresh FROM times)),
+lasting AS (SELECT lo, hi, min(t) AS a, max(t) AS b FROM numbered GROUP BY lo, hi, run HAVING max(t) - min(t) >= 300)
+SELECT snapshot_ts, pos_time, icao_a, icao_b, distance_km, alt_diff_ft, event_date, list_filter([
+  CASE WHEN EXISTS (SELECT 1 FROM shared s WHERE s.snapshot_ts = e.snapshot_ts AND s.icao IN (icao_a, icao_b))
+       THEN 'shared_address' END,
+  CASE WHEN EXISTS (SELECT 1 FROM jump j WHERE j.snapshot_ts = e.snapshot_ts AND j.pos_time = e.pos_time
+                    AND j.icao IN (icao_a, icao_b)) THEN 'jump' END,
+  CASE WHEN (trim(icao_a) <> '' AND upper(trim(icao_a)) = upper(trim(icao_b)))
+         OR (trim(reg_a) <> '' AND upper(trim(reg_a)) = upper(trim(reg_b)))
+         OR (trim(callsign_a) <> '' AND upper(trim(callsign_a)) = upper(trim(callsign_b))) THEN 'same_aircraft' END,
+  CASE WHEN EXISTS (SELECT 1 FROM lasting r WHERE r.lo = least(icao_a, icao_b) AND r.hi = greatest(icao_a, icao_b)
+                    AND e.pos_time BETWEEN r.a AND r.b) THEN 'together' END], lambda x: x IS NOT NULL) AS reasons
+FROM enc e"""
+
+INTERPOLATED_APPROACHES_SQL = "WITH " + _detection(per_file=False) + f""",
+enc AS ({_encounters_select(per_file=False)}),
+track AS (SELECT * FROM (
+    SELECT upper(icao) AS icao, pos_time, reg, lat, lon, alt,
+           row_number() OVER (PARTITION BY upper(icao), pos_time ORDER BY snapshot_ts, report_idx, point_idx) AS rn
+    FROM trail_points WHERE icao IS NOT NULL AND pos_time IS NOT NULL)
+  WHERE rn = 1 AND reg IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND alt > 500),
+leg AS (SELECT icao, pos_time AS t, lat, lon, alt::DOUBLE AS alt, lead(pos_time) OVER w - pos_time AS n,
+               lead(lat) OVER w AS lat2, lead(lon) OVER w AS lon2, (lead(alt) OVER w)::DOUBLE AS alt2
+        FROM track WINDOW w AS (PARTITION BY icao ORDER BY pos_time)),
+pos AS (
+  SELECT icao, t, lat, lon, alt FROM leg
+  UNION ALL
+  SELECT icao, t + k, lat + (lat2 - lat) * k / n, lon + (lon2 - lon) * k / n, alt + (alt2 - alt) * k / n
+  FROM (SELECT *, unnest(range(1, n)) AS k FROM leg
+        WHERE n <= 60 AND abs(lon2 - lon) <= 180 AND {_haversine('lat', 'lon', 'lat2', 'lon2')} / n <= 0.5)),
+p AS (
+  SELECT a.t AS pos_time, a.icao AS icao_a, b.icao AS icao_b, a.lat AS lat_a, a.lon AS lon_a, a.alt AS alt_a,
+         abs(a.alt - b.alt) AS gap, {_haversine('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS km
+  FROM pos a JOIN pos b ON a.t = b.t AND a.lat < b.lat AND a.icao <> b.icao
+   AND abs(a.lat - b.lat) <= 0.01::DOUBLE AND abs(a.lon - b.lon) <= 0.01::DOUBLE AND abs(a.alt - b.alt) < 1000),
+s AS (SELECT least(icao_a, icao_b) AS lo, greatest(icao_a, icao_b) AS hi, * FROM p
+      WHERE km < 1 AND NOT EXISTS (SELECT 1 FROM usable_airports ap WHERE {_near()})),
+known AS (SELECT DISTINCT least(upper(icao_a), upper(icao_b)) AS lo, greatest(upper(icao_a), upper(icao_b)) AS hi, pos_time
+          FROM enc)
+SELECT lo AS icao_low, hi AS icao_high, count(*) AS seconds, min(s.pos_time) AS first_time, max(s.pos_time) AS last_time,
+       arg_min(s.pos_time, (round(km, 6), s.pos_time)) AS closest_time, arg_min(km, (round(km, 6), s.pos_time)) AS closest_km,
+       arg_min(gap, (round(km, 6), s.pos_time)) AS alt_diff_ft, count(known.pos_time) AS reported_seconds
+FROM s LEFT JOIN known USING (lo, hi, pos_time) GROUP BY lo, hi"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "report_validation": REPORT_VALIDATION_SQL,
@@ -605,4 +695,9 @@ REFERENCE_SQL = {
     "daily_pair_summary": DAILY_PAIR_SUMMARY_SQL,
     "hourly_encounter_profile": HOURLY_ENCOUNTER_PROFILE_SQL,
     "archive_dedup": ARCHIVE_DEDUP_SQL,
+    "encounter_severity": ENCOUNTER_SEVERITY_SQL,
+    "archive_rebuild": ARCHIVE_REBUILD_SQL,
+    "encounter_hotspots": ENCOUNTER_HOTSPOTS_SQL,
+    "encounter_triage": ENCOUNTER_TRIAGE_SQL,
+    "interpolated_approaches": INTERPOLATED_APPROACHES_SQL,
 }

@@ -96,6 +96,32 @@ def test_daily_job_is_safe_to_rerun(spark, minutes, workdir):
     assert daily.stored_audit(spark, store).count() == 2880
 
 
+def test_rerun_replaces_every_event_date(spark, workdir):
+    # build_session sets dynamic overwrite; the day's folder must still be replaced as a whole.
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "dynamic"
+    write(workdir, "airports.jsonl", "{}\n")
+    root, airports, store = (os.path.join(workdir, p) for p in ("minutes", "airports.jsonl", "store"))
+
+    def dates_after(text):
+        write(root, minute_name(0), text)
+        daily.run_day(spark, root, airports, DAY, store)
+        return [str(r["event_date"]) for r in daily.stored_encounters(spark, store).collect()]
+
+    assert dates_after(pair_doc(T0 - 5)) == ["2021-03-05"]
+    assert dates_after(pair_doc(T0 + 5)) == ["2021-03-06"]
+    assert dates_after(json.dumps({"acList": []})) == []
+
+
+def test_a_day_without_files(spark, workdir):
+    write(workdir, "airports.jsonl", "{}\n")
+    nowhere, store = os.path.join(workdir, "minutes"), os.path.join(workdir, "store")
+    audit = daily.run_day(spark, nowhere, os.path.join(workdir, "airports.jsonl"), DAY, store)
+    assert {r["status"]: r["count"] for r in audit.groupBy("status").count().collect()} == {"missing": 1440}
+    assert audit_day(spark, nowhere, DAY).where("status = 'missing'").count() == 1440
+    assert daily.stored_encounters(spark, store).count() == 0
+    assert read_day_reports(spark, nowhere, DAY).count() == 0
+
+
 def test_airport_load_sets_aside_bad_lines(spark, workdir):
     lines = [
         json.dumps({"airport_id": 1, "ident": "QAAA", "name": "A", "lat": 1.0, "lon": 2.0, "elevation": 3.0}),
@@ -103,11 +129,16 @@ def test_airport_load_sets_aside_bad_lines(spark, workdir):
         json.dumps({"airport_id": 3, "ident": "QCCC", "name": "C", "lat": "north", "lon": 2.0, "elevation": 3.0}),
         "{not json",
         json.dumps({"airport_id": 4, "ident": "QAAA", "name": "A", "lat": 1.0, "lon": 2.0, "elevation": 3.0}),
+        json.dumps({"airport_id": "five", "ident": "QEEE", "name": "E", "lat": 1.0, "lon": 2.0, "elevation": 3.0}),
     ]
     write(workdir, "airports.jsonl", "\n".join(lines) + "\n")
-    loaded = load_airports(spark, os.path.join(workdir, "airports.jsonl"))
-    assert sorted(r["airport_id"] for r in loaded.accepted.collect()) == [1, 4]
-    assert loaded.rejected.count() == 3
+    path, store = os.path.join(workdir, "airports.jsonl"), os.path.join(workdir, "airports")
+    for kept_in in (None, store, store):
+        loaded = load_airports(spark, path, kept_in)
+        # A mistyped id does not make a position useless.
+        assert sorted(r["ident"] for r in loaded.accepted.collect()) == ["QAAA", "QAAA", "QEEE"]
+        assert loaded.rejected.count() == 3
+        assert loaded.rejected.where("line = '{not json'").count() == 1
 
 
 def test_json_export_keeps_nulls(spark, workdir):
@@ -133,6 +164,46 @@ def test_archive_append_is_idempotent(spark, workdir):
     assert (rows[0]["Icao"], rows[0]["_PosTime"], rows[0]["Distance"]) == ("A", T0, 0.11)
 
 
+def test_one_day_of_the_archive_reads_one_folder(spark, workdir):
+    row = (T0, T0, "A", "N1", None, 900, 10.0, 20.0, 1.0, 2.0, None, None, None,
+           "B", "N2", "C2", 1000, 10.001, 20.0, 3.0, 4.0, None, None, "T", 100, 0.11, None)
+    later = (T0 + 86400, T0 + 86400, *row[2:])
+    store = os.path.join(workdir, "archive")
+    archive_store.append_day(spark.createDataFrame([row, later], daily.encounter_schema()), store, DAY)
+    one = archive_store.read_archive(spark, store, DAY)
+    assert [r["PosTime"] for r in one.collect()] == [T0]
+    scan = one._jdf.queryExecution().executedPlan().toString()
+    assert "event_date" in scan[scan.index("PartitionFilters") :].split("]")[0]
+    # Loading the day again without its second row leaves nothing of it.
+    archive_store.append_day(spark.createDataFrame([row], daily.encounter_schema()), store, DAY)
+    assert archive_store.read_archive(spark, store).count() == 1
+
+
+def test_stream_takes_files_of_any_age(spark, workdir):
+    arrivals, store, ckpt = (os.path.join(workdir, p) for p in ("arrivals", "store", "ckpt"))
+    airports = spark.createDataFrame([], "airport_id long, ident string, lat double, lon double, elevation double")
+    write(arrivals, f"20210306000100/{minute_name(0)}", pair_doc(T0))
+    live.start_file_detection(spark, arrivals, airports, store, ckpt).awaitTermination()
+    late = f"20210306000200/{minute_name(1)}"
+    write(arrivals, late, pair_doc(T0 + 60))
+    write(arrivals, f"20210306000300/{minute_name(2)}", pair_doc(T0 + 120))
+    old = os.path.getmtime(os.path.join(arrivals, late)) - 10 * 86400
+    os.utime(os.path.join(arrivals, late), (old, old))
+    live.start_file_detection(spark, arrivals, airports, store, ckpt).awaitTermination()
+    found = sorted(r["snapshot_ts"] for r in live.current_encounters(spark, store).collect())
+    assert found == [T0, T0 + 60, T0 + 120]
+
+
+def test_a_replayed_batch_changes_nothing(spark, workdir):
+    airports = spark.createDataFrame([], "airport_id long, ident string, lat double, lon double, elevation double")
+    write(workdir, f"minutes/{minute_name(0)}", pair_doc(T0))
+    reports = read_day_reports(spark, os.path.join(workdir, "minutes"), DAY).withColumn("delivery_us", F.lit(5).cast("long"))
+    minutes, store = reports.select("snapshot_ts", "delivery_us").distinct(), os.path.join(workdir, "store")
+    for stream, batch in ((1, 0), (1, 0), (1, 1), (2, 0)):
+        live.store_batch(reports, minutes, airports, store, stream, batch)
+        assert live.current_encounters(spark, store).count() == 1
+
+
 def test_stream_replaces_redelivered_minutes_and_resumes(spark, workdir):
     arrivals = os.path.join(workdir, "arrivals")
     store = os.path.join(workdir, "store")
