@@ -5,14 +5,14 @@ in steps, each on far fewer documents than the one before:
 
 1. Texts with equal sets form one class, and only its smallest id goes on.
 2. MinHash values, five to a band, put similar sets into common buckets. A
-   bucket proposes one id, its leader, to all other members, so a
+   bucket proposes its most central member to all others, so a
    bucket of any size makes one proposal per member, never all pairs.
 3. Of each minimum only the low bits are kept, packed into machine words.
    Counting equal bits, corrected for chance agreement, estimates the
    similarity of a proposed pair and drops the hopeless ones.
 4. The full sets confirm what is left, and confirmed links are joined into
-   components. Buckets that still hold several are divided into the ids that
-   share two of them, and random members propose, until no new link turns up.
+   components. In buckets that still hold several, random members lead
+   until no new link turns up.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from airprox.llm.texts import annotate, quoted, ship_package, unused, views
 from airprox.llm.words import constants, hash_spans, hash_windows, mix, spans
-from airprox.operators.graph import connected_components, materialize
+from airprox.operators.graph import chain_roots, materialize
 from airprox.operators.joins import broadcast_if_small
 
 BANDS, ROWS = 25, 5
@@ -112,20 +112,30 @@ def least_estimate(percent: int, deviations: float = 5.0) -> float:
     return percent / 100 - deviations * math.sqrt(equal * (1 - equal) / SLOTS) / (1 - chance)
 
 
+def weighted(buckets: DataFrame) -> DataFrame:
+    """Shared buckets only, with the ``weight`` of each id: the members of all
+    its buckets. The text that others were copied from has the largest."""
+    sizes = buckets.groupBy("key").count().where("count > 1")
+    shared = materialize(buckets.join(sizes, "key"))
+    weights = shared.groupBy("id").agg(F.sum("count").alias("weight"))
+    return materialize(shared.select("id", "key", "count").join(weights, "id"))
+
+
 def proposals(buckets: DataFrame, draw: int | None = None) -> DataFrame:
     """Pairs ``a`` < ``b`` of each bucket's leader with every member that does
     not lie in its ``component`` yet.
 
-    The leader is the least id, or with ``draw`` a random one that is another
-    for each number.
+    The leader is the member of the largest weight, or with ``draw`` there are
+    three random ones, others for each number.
     """
-    order = F.col("id") if draw is None else F.xxhash64("id", F.lit(draw))
-    leader = F.min(F.struct(order.alias("order"), "id", "component")).alias("leader")
+    orders = [F.xxhash64("id", "key", F.lit(3 * draw + k)) for k in range(3)] if draw else [-F.col("weight")]
+    leaders = F.array(*(F.min(F.struct(o.alias("order"), "id", "component")) for o in orders)).alias("leaders")
     several = F.min("component") < F.max("component")
-    leaders = buckets.groupBy("key").agg(leader, several.alias("several")).where("several")
-    leaders = leaders.select(F.col("key").alias("own"), F.col("leader.id").alias("first"), F.col("leader.component").alias("held"))
+    chosen = buckets.groupBy("key").agg(leaders, several.alias("several")).where("several")
+    chosen = chosen.select(F.col("key").alias("own"), F.explode("leaders").alias("leader"))
+    chosen = chosen.select("own", F.col("leader.id").alias("first"), F.col("leader.component").alias("held"))
     apart = (F.col("key") == F.col("own")) & (F.col("component") != F.col("held"))
-    found = buckets.join(leaders, apart)
+    found = buckets.join(chosen, apart)
     return found.select(F.least("id", "first").alias("a"), F.greatest("id", "first").alias("b")).distinct()
 
 
@@ -167,37 +177,52 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return materialize(both.mapInArrow(check, pairs.schema))
 
 
+def components(links: DataFrame) -> DataFrame:
+    """The least id of its component for every linked ``node`` but that one.
+
+    Each node points to its least neighbour below it, and following the
+    pointers leads to a root. Links between different roots are treated in
+    the same way until there are none; near copies mostly hang on one text,
+    so a round or two will do.
+    """
+    labels = None
+    while True:
+        up = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
+        found = chain_roots(up, [], "node", "parent").withColumnRenamed("root", "component")
+        if labels is not None:
+            moved = found.select(F.col("node").alias("component"), F.col("component").alias("lower"))
+            labels = labels.join(moved, "component", "left").select("node", F.coalesce("lower", "component").alias("component"))
+            found = labels.unionByName(found)
+        labels = materialize(found)
+        side = lambda c: labels.select(F.col("node").alias(c), F.col("component").alias(f"c{c}"))
+        ends = links.join(side("a"), "a", "left").join(side("b"), "b", "left")
+        ends = ends.select(F.coalesce("ca", "a").alias("x"), F.coalesce("cb", "b").alias("y")).where("x != y")
+        links = materialize(ends.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        if links.isEmpty():
+            return labels
+
+
 def roots(links: DataFrame) -> DataFrame:
     """For each linked ``id`` an id of its component that is mostly, but not
     always, the same for all of them: two steps towards smaller ids."""
     up = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("parent"))
     higher = up.select(F.col("id").alias("parent"), F.col("parent").alias("higher"))
-    return up.join(higher, "parent", "left").select("id", F.coalesce("higher", "parent").alias("component"))
-
-
-def named(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """Bucket members with the ``component`` that the links give them."""
-    found = buckets.select("id", "key").join(roots(links), "id", "left")
-    return found.select("id", "key", F.coalesce("component", "id").alias("component"))
+    two = up.join(higher, "parent", "left").select("id", F.coalesce("higher", "parent").alias("component"))
+    return materialize(two)
 
 
-def apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """The pairs whose ends the links do not show to be in one component."""
-    side = lambda c: roots(links).select(F.col("id").alias(c), F.col("component").alias(f"c{c}"))
+def apart(pairs: DataFrame, up: DataFrame) -> DataFrame:
+    """The pairs whose ends ``roots`` does not show to be in one component."""
+    side = lambda c: up.select(F.col("id").alias(c), F.col("component").alias(f"c{c}"))
     both = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
     return both.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
 
 
-def divided(buckets: DataFrame) -> DataFrame:
-    """Smaller buckets in place of those with three or more ids that still
-    hold several components: ids that share two of them."""
-    size, low, high = F.count("id"), F.min("component"), F.max("component")
-    open_ = buckets.groupBy("key").agg(((size > 2) & (low < high)).alias("open")).where("open").select("key")
-    keys = buckets.join(open_, "key").groupBy("id").agg(F.array_sort(F.collect_set("key")).alias("keys"))
-    # An id has one key per band, so there are few pairs of them.
-    one = keys.select("id", "keys", F.posexplode("keys").alias("at", "one"))
-    other = F.explode(F.slice("keys", F.col("at") + 2, F.lit(BANDS)))
-    return one.select("id", "one", other.alias("other")).select("id", F.xxhash64("one", "other").alias("key"))
+def undecided(buckets: DataFrame, up: DataFrame) -> DataFrame:
+    """Members of buckets of three or more that still hold several components;
+    in a bucket of two the only pair has been looked at."""
+    found = buckets.where("count > 2").select("id", "key").join(up, "id", "left")
+    return found.withColumn("component", F.coalesce("component", "id"))
 
 
 def near_duplicates(
@@ -219,30 +244,29 @@ def near_duplicates(
     firsts = materialize(firsts.agg(F.min(F.struct("digest", "n", "packed", "bands")).alias("s")).select("id", "s.*"))
     texts = docs.select(F.col(quoted(doc_id)).alias("id"), F.col(quoted(text)).alias("text"))
 
-    buckets = firsts.select("id", F.explode("bands").alias("key"))
-    shared = buckets.groupBy("key").count().where("count > 1").drop("count")
-    buckets = materialize(buckets.join(shared, "key"))
+    buckets = weighted(firsts.select("id", F.explode("bands").alias("key")))
     pairs = materialize(plausible(proposals(buckets.withColumn("component", F.col("id"))), firsts, percent))
     # The best proposal for each id joins most copies. Others are only checked
     # where the links found so far do not bring the ends together.
-    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("e", -F.col("a"))).alias("a"))
-    tried = materialize(best.select("a", "b"))
+    best = F.max(F.struct("e", "a", "b")).alias("best")
+    ends = pairs.select("*", F.explode(F.array("a", "b")).alias("id"))
+    tried = materialize(ends.groupBy("id").agg(best).select("best.a", "best.b").distinct())
     links = confirm(tried, texts, size, percent)
-    rest = materialize(apart(pairs.select("a", "b").join(tried, ["a", "b"], "left_anti"), links))
+    rest = materialize(apart(pairs.select("a", "b").join(tried, ["a", "b"], "left_anti"), roots(links)))
     links = links.unionByName(confirm(rest, texts, size, percent))
     tried = tried.unionByName(rest)
 
-    # Members that no leader is linked to may still be linked to each other.
-    buckets = materialize(divided(named(buckets, links)))
+    # Members that no leader is linked to may still be linked to each other,
+    # so random members lead until that brings nothing new.
     draw = 0
     while True:
         draw += 1
-        rest = plausible(proposals(named(buckets, links), draw), firsts, percent).select("a", "b")
+        rest = plausible(proposals(undecided(buckets, roots(links)), draw), firsts, percent).select("a", "b")
         rest = materialize(rest.join(tried, ["a", "b"], "left_anti"))
         if rest.isEmpty() or (found := confirm(rest, texts, size, percent)).isEmpty():
             break
         links, tried = links.unionByName(found), tried.unionByName(rest)
-    labels = connected_components(links, src="a", dst="b")
+    labels = components(links)
 
     groups = classes.join(labels, F.col("first") == F.col("node"), "left")
     groups = groups.select("digest", F.coalesce("component", "first").alias("component"))
