@@ -17,6 +17,7 @@ import os
 import re
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -32,18 +33,24 @@ from airprox.llm.texts import quoted, ship_package
 #: Tokens that one run of the cutting algorithm looks at, and words whose ids
 #: are remembered; both bound a task's memory.
 BLOCK_TOKENS = 1_000_000
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_500_000
 #: Cost in tokens of a cut at the end of a sentence, and within one.
 SENTENCE_PENALTY, WORD_PENALTY = 2, 16
 #: Tokens between places for a cut where sentences are longer.
 STRIDE = 32
 
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: A run of letters that ends before white space, a full stop or a comma, or
+#: else everything up to white space.
+_PART = re.compile(r"[A-Za-z]++(?![^\x20\x09-\x0D.,])|[^\x20\x09-\x0D]+")
+_PLAIN = re.compile(r"[a-z]+")
 
 
 class Encoder:
-    """Token ids of texts. Text between white space is encoded once and
-    remembered, if the tokenizer treats words apart from each other."""
+    """Token ids of texts, each part of a text encoded once and remembered.
+
+    This holds for tokenizers that treat the parts apart from each other and
+    perhaps ignore case, which is tried out first. Others get whole texts.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -52,25 +59,39 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
-        parts = [self._encode([t])[0] for t in ("a, b\n\nc", "a,", "b", "c")]
-        self.by_word = parts[0] == b"".join(parts[1:])
+        probe = "An ab,cd. It's\n\nÉté... x1, (b) end."
+        whole, lower, *parts = self._encode([probe, probe.lower(), *_PART.findall(probe)])
+        self.by_part, self.ignores_case = whole == b"".join(parts), whole == lower
+        # Plain words may skip the steps that would leave them as they are.
+        steps = self.tokenizer.pre_tokenizer
+        self.plain = self.by_part and steps is not None and [w for w, _ in steps.pre_tokenize_str("abcd")] == ["abcd"]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
+    def _learn(self, parts: list[str]) -> None:
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        new = set(parts).difference(self.known)
+        plain = {p for p in new if self.plain and _PLAIN.fullmatch(p)}
+        model = self.tokenizer.model
+        for p in plain:
+            self.known[p] = b"".join(t.id.to_bytes(4, "little") for t in model.tokenize(p))
+        rest = list(new - plain)
+        self.known.update(zip(rest, self._encode(rest)))
+
     def __call__(self, text: str) -> np.ndarray:
-        if not self.by_word:
+        if not self.by_part:
             return np.frombuffer(self._encode([text])[0], dtype="<u4")
-        words = _WORD.findall(text)
+        if self.ignores_case and _western(text):
+            text = text.lower()
+        parts = _PART.findall(text)
         try:
-            found = b"".join(map(self.known.__getitem__, words))
+            found = b"".join(map(self.known.__getitem__, parts))
         except KeyError:
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-            new = list(set(words) - self.known.keys())
-            self.known.update(zip(new, self._encode(new)))
-            found = b"".join(map(self.known.__getitem__, words))
+            self._learn(parts)
+            found = b"".join(map(self.known.__getitem__, parts))
         return np.frombuffer(found, dtype="<u4")
 
     def sentence_ends(self) -> np.ndarray:
@@ -83,6 +104,21 @@ class Encoder:
         return table
 
 
+def _western(text: str) -> bool:
+    """Whether all characters are below U+0100, where lower case is simple."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str) -> Encoder:
+    """The encoder of this Python process, kept from one task to the next."""
+    return Encoder(tokenizer_json)
+
+
 def best_cuts(places: list[int], penalties: list[int], window: int) -> list[int]:
     """Indices of the cuts with the least padding and penalties.
 
@@ -214,14 +250,14 @@ def pack(
         return pa.RecordBatch.from_arrays(columns, schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
+        encode = encoder(model)
         # Ids of different partitions lie far apart, and a task that runs
         # again gives the same ones.
-        packer = Packer(window, encoder.sentence_ends(), TaskContext.get().partitionId() << 36)
+        packer = Packer(window, encode.sentence_ends(), TaskContext.get().partitionId() << 36)
         end = np.array([end_id], dtype="<u4")
         for found in batches:
             for key, t in zip(found.column(0).to_pylist(), found.column(1)):
-                pieces = list(packer.add(key, np.append(encoder(t.as_py() or ""), end)))
+                pieces = list(packer.add(key, np.append(encode(t.as_py() or ""), end)))
                 if pieces:
                     yield batch(pieces)
         pieces = list(packer.finish())
