@@ -69,13 +69,15 @@ def _participants(archive: DataFrame) -> DataFrame:
 def daily_stats(archive: DataFrame) -> DataFrame:
     """Per UTC day: rows, distinct rows, ordered and unordered pairs,
     aircraft, closest distance and high-altitude rows."""
-    per_day = archive.groupBy(_date().alias("event_date")).agg(
-        _rows().alias("rows"),
-        F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in ARCHIVE_COLUMNS])).alias("distinct_rows"),
+    # Equal rows are counted first, so only narrow rows reach the distinct counts.
+    once = archive.groupBy(*[F.col(f"`{c}`") for c in ARCHIVE_COLUMNS]).agg(_rows().alias("copies"))
+    per_day = once.groupBy(_date().alias("event_date")).agg(
+        F.sum("copies").alias("rows"),
+        _rows().alias("distinct_rows"),
         F.count_distinct(F.struct(_a(), _b())).alias("ordered_pairs"),
         F.count_distinct(_unordered()).alias("unordered_pairs"),
         F.min("Distance").alias("min_distance_km"),
-        _high_rows().alias("high_rows"),
+        F.coalesce(F.sum(F.when(F.col("Alt") > HIGH_ALT_FT, F.col("copies"))), F.lit(0)).alias("high_rows"),
     )
     addresses = archive.select(_date().alias("event_date"), F.explode(F.array(_a(), _b())).alias("icao"))
     aircraft = addresses.groupBy("event_date").agg(F.count_distinct("icao").alias("aircraft"))
