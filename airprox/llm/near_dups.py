@@ -104,9 +104,9 @@ def estimate(a: Column, b: Column) -> Column:
     return (equal - 2.0**-BITS) / (1 - 2.0**-BITS)
 
 
-def least_estimate(percent: int, deviations: float = 5.0) -> float:
-    """What a pair at the threshold still reaches in all but one of millions
-    of cases."""
+def least_estimate(percent: int, deviations: float = 4.0) -> float:
+    """What a pair at the threshold still reaches in all but one of tens of
+    thousands of cases."""
     chance = 2.0**-BITS
     equal = chance + (1 - chance) * percent / 100
     return percent / 100 - deviations * math.sqrt(equal * (1 - equal) / SLOTS) / (1 - chance)
@@ -125,15 +125,14 @@ def proposals(buckets: DataFrame, draw: int | None = None) -> DataFrame:
     """Pairs ``a`` < ``b`` of each bucket's leader with every member that does
     not lie in its ``component`` yet.
 
-    The leader is the member of the largest weight, or with ``draw`` there are
-    three random ones, others for each number.
+    The leader is the member of the largest weight, or with ``draw`` a random
+    one, another for each number.
     """
-    orders = [F.xxhash64("id", "key", F.lit(3 * draw + k)) for k in range(3)] if draw else [-F.col("weight")]
-    leaders = F.array(*(F.min(F.struct(o.alias("order"), "id", "component")) for o in orders)).alias("leaders")
+    order = F.xxhash64("id", "key", F.lit(draw)) if draw else -F.col("weight")
+    leader = F.min(F.struct(order.alias("order"), "id", "component")).alias("leader")
     several = F.min("component") < F.max("component")
-    chosen = buckets.groupBy("key").agg(leaders, several.alias("several")).where("several")
-    chosen = chosen.select(F.col("key").alias("own"), F.explode("leaders").alias("leader"))
-    chosen = chosen.select("own", F.col("leader.id").alias("first"), F.col("leader.component").alias("held"))
+    chosen = buckets.groupBy("key").agg(leader, several.alias("several")).where("several")
+    chosen = chosen.select(F.col("key").alias("own"), F.col("leader.id").alias("first"), F.col("leader.component").alias("held"))
     apart = (F.col("key") == F.col("own")) & (F.col("component") != F.col("held"))
     found = buckets.join(chosen, apart)
     return found.select(F.least("id", "first").alias("a"), F.greatest("id", "first").alias("b")).distinct()
