@@ -11,8 +11,9 @@ in steps, each on far fewer documents than the one before:
    Counting equal bits, corrected for chance agreement, estimates the
    similarity of a proposed pair and drops the hopeless ones.
 4. The full sets confirm what is left, and confirmed links are joined into
-   components. In buckets that still hold several, random members lead
-   until no new link turns up.
+   components. In buckets that still hold several, all members of different
+   components are compared by their full sets, so that no link within a
+   bucket is missed, however large it is.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ SLOTS = 128  # minima per signature; the bands use the first 125
 BITS = 4  # low bits kept of each minimum
 _MULTIPLIERS = (constants(SLOTS, 3) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _BAND_KEYS = constants(BANDS, 4)
+PART = 256  # members of a bucket that are compared with as many others at once
 
 
 def shingle_set(text: np.ndarray | None, size: int) -> np.ndarray:
@@ -104,9 +106,9 @@ def estimate(a: Column, b: Column) -> Column:
     return (equal - 2.0**-BITS) / (1 - 2.0**-BITS)
 
 
-def least_estimate(percent: int, deviations: float = 4.0) -> float:
-    """What a pair at the threshold still reaches in all but one of tens of
-    thousands of cases."""
+def least_estimate(percent: int, deviations: float = 5.0) -> float:
+    """What a pair at the threshold still reaches in all but one of millions
+    of cases."""
     chance = 2.0**-BITS
     equal = chance + (1 - chance) * percent / 100
     return percent / 100 - deviations * math.sqrt(equal * (1 - equal) / SLOTS) / (1 - chance)
@@ -121,20 +123,12 @@ def weighted(buckets: DataFrame) -> DataFrame:
     return materialize(shared.select("id", "key", "count").join(weights, "id"))
 
 
-def proposals(buckets: DataFrame, draw: int | None = None) -> DataFrame:
-    """Pairs ``a`` < ``b`` of each bucket's leader with every member that does
-    not lie in its ``component`` yet.
-
-    The leader is the member of the largest weight, or with ``draw`` a random
-    one, another for each number.
-    """
-    order = F.xxhash64("id", "key", F.lit(draw)) if draw else -F.col("weight")
-    leader = F.min(F.struct(order.alias("order"), "id", "component")).alias("leader")
-    several = F.min("component") < F.max("component")
-    chosen = buckets.groupBy("key").agg(leader, several.alias("several")).where("several")
-    chosen = chosen.select(F.col("key").alias("own"), F.col("leader.id").alias("first"), F.col("leader.component").alias("held"))
-    apart = (F.col("key") == F.col("own")) & (F.col("component") != F.col("held"))
-    found = buckets.join(chosen, apart)
+def proposals(buckets: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of each bucket's leader, the member of the largest
+    weight, with every other member."""
+    leader = F.min(F.struct((-F.col("weight")).alias("order"), "id")).alias("leader")
+    chosen = buckets.groupBy("key").agg(leader).select(F.col("key").alias("own"), F.col("leader.id").alias("first"))
+    found = buckets.join(chosen, (F.col("key") == F.col("own")) & (F.col("id") != F.col("first")))
     return found.select(F.least("id", "first").alias("a"), F.greatest("id", "first").alias("b")).distinct()
 
 
@@ -151,6 +145,11 @@ def plausible(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def chosen_texts(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """One ``text`` for each of the ``ids``."""
+    return texts.join(broadcast_if_small(ids), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets are similar enough.
 
@@ -158,7 +157,7 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     ``text``, and ``pairs`` should be stored, since it is read twice.
     """
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = texts.join(broadcast_if_small(ids), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
+    wanted = chosen_texts(ids, texts)
     named = lambda c: wanted.select(F.col("id").alias(c), F.col("text").alias(f"t{c}"))
     both = pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "ta", "tb")
 
@@ -217,11 +216,80 @@ def apart(pairs: DataFrame, up: DataFrame) -> DataFrame:
     return both.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
 
 
-def undecided(buckets: DataFrame, up: DataFrame) -> DataFrame:
+def undecided(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     """Members of buckets of three or more that still hold several components;
     in a bucket of two the only pair has been looked at."""
-    found = buckets.where("count > 2").select("id", "key").join(up, "id", "left")
-    return found.withColumn("component", F.coalesce("component", "id"))
+    found = buckets.where("count > 2").select("id", "key", "count")
+    found = found.join(labels.withColumnRenamed("node", "id"), "id", "left")
+    found = found.withColumn("component", F.coalesce("component", "id"))
+    several = found.groupBy("key").agg((F.min("component") < F.max("component")).alias("several")).where("several")
+    return found.join(several.select("key"), "key", "left_semi")
+
+
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, value, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    keep = shared[value]
+    value, owner = (np.cumsum(shared) - 1)[value[keep]], owner[keep]
+    order = np.argsort(value, kind="stable")
+    value, owner = value[order], owner[order]
+    common = np.zeros((len(sets), len(sets)))
+    width = 4096  # columns at a time, so that memory stays small
+    for start in range(0, int(shared.sum()), width):
+        now = slice(*np.searchsorted(value, (start, start + width)))
+        has = np.zeros((len(sets), width), dtype=np.float32)
+        has[owner[now], value[now] - start] = 1
+        common += has @ has.T
+    return common
+
+
+def joining(sets: list[np.ndarray], component: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Of all links between sets of different components as many as it takes
+    to join these components."""
+    sizes, common = np.array([len(s) for s in sets]), common_counts(sets)
+    a, b = np.nonzero(np.triu(100 * common >= percent * (sizes[:, None] + sizes - common), 1))
+    component, found = component.copy(), []
+    while True:
+        apart = component[a] != component[b]
+        a, b = a[apart], b[apart]
+        if not len(a):
+            return found
+        found.append((int(a[0]), int(b[0])))
+        component[component == component[b[0]]] = component[a[0]]
+
+
+def remaining(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join the components of each bucket wherever
+    any two of its members are similar enough.
+
+    A large bucket is cut into parts, and each two parts meet in a task of
+    their own.
+    """
+    parts = F.ceil(F.col("count") / PART)
+    part = F.pmod(F.xxhash64("id"), parts)
+    others = F.when(parts == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.array_remove(F.sequence(F.lit(0).cast("long"), parts - 1), part)
+    )
+    spread = members.select("id", "key", "component", part.alias("part"), F.explode(others).alias("other"))
+    spread = spread.select("id", "component", "key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
+    texts = chosen_texts(members.select("id").distinct(), texts)
+    kind = members.schema["id"].dataType.simpleString()
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids = table.column("id").combine_chunks()
+        component = table.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+        pairs = []
+        if component.any():
+            sets = [shingle_set(t, size) for t in views(table.column("text").combine_chunks())]
+            pairs = joining(sets, component, percent)
+        a, b = (ids.take(pa.array([p[side] for p in pairs], pa.int64())) for side in (0, 1))
+        return pa.table({"a": a, "b": b})
+
+    ship_package(texts.sparkSession)
+    found = spread.join(texts, "id").groupBy("key", "x", "y").applyInArrow(compare, f"a {kind}, b {kind}")
+    return materialize(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def near_duplicates(
@@ -244,7 +312,7 @@ def near_duplicates(
     texts = docs.select(F.col(quoted(doc_id)).alias("id"), F.col(quoted(text)).alias("text"))
 
     buckets = weighted(firsts.select("id", F.explode("bands").alias("key")))
-    pairs = materialize(plausible(proposals(buckets.withColumn("component", F.col("id"))), firsts, percent))
+    pairs = materialize(plausible(proposals(buckets), firsts, percent))
     # The best proposal for each id joins most copies. Others are only checked
     # where the links found so far do not bring the ends together.
     best = F.max(F.struct("e", "a", "b")).alias("best")
@@ -253,19 +321,12 @@ def near_duplicates(
     links = confirm(tried, texts, size, percent)
     rest = materialize(apart(pairs.select("a", "b").join(tried, ["a", "b"], "left_anti"), roots(links)))
     links = links.unionByName(confirm(rest, texts, size, percent))
-    tried = tried.unionByName(rest)
 
-    # Members that no leader is linked to may still be linked to each other,
-    # so random members lead until that brings nothing new.
-    draw = 0
-    while True:
-        draw += 1
-        rest = plausible(proposals(undecided(buckets, roots(links)), draw), firsts, percent).select("a", "b")
-        rest = materialize(rest.join(tried, ["a", "b"], "left_anti"))
-        if rest.isEmpty() or (found := confirm(rest, texts, size, percent)).isEmpty():
-            break
-        links, tried = links.unionByName(found), tried.unionByName(rest)
+    # Members that no leader is linked to may still be linked to each other.
     labels = components(links)
+    found = remaining(materialize(undecided(buckets, labels)), texts, size, percent)
+    if not found.isEmpty():
+        labels = components(links.unionByName(found))
 
     groups = classes.join(labels, F.col("first") == F.col("node"), "left")
     groups = groups.select("digest", F.coalesce("component", "first").alias("component"))

@@ -107,6 +107,18 @@ def test_links_that_no_bucket_leader_has(spark):
     assert {r["id"]: r["component"] for r in found} == dict(enumerate(components(texts)))
 
 
+def test_links_inside_a_large_group_of_weakly_similar_texts(spark):
+    # All share a template but are no copies, except for a few pairs among them.
+    rng = random.Random(5)
+    template = prose(rng, 300)
+    texts = [edited(rng, template, 4) for _ in range(250)]
+    texts += [edited(rng, t, 4) for t in texts[:3]]
+    expected = components(texts)
+    assert 3 <= sum(i != c for i, c in enumerate(expected)) < 25
+    found = near_dups.near_duplicates(documents(spark, texts)).collect()
+    assert {r["id"]: r["component"] for r in found} == dict(enumerate(expected))
+
+
 def test_near_duplicates_of_repeated_rows_and_of_none(spark):
     docs = documents(spark, ["one two three", "one two three", "other"])
     docs = docs.unionByName(docs).unionByName(docs.limit(1).withColumn("doc_id", F.lit(None).cast("long")))
