@@ -5,7 +5,9 @@ length. The mix is a row of slots, one block each, dealt over shards: a
 pseudorandom permutation of all slots decides which source fills which slot,
 so a shard's counts are a multinomial draw whose totals meet the targets
 exactly. A permutation of the source's own block numbers, another one for
-each pass over the source, decides which block it gives. Numbers alone tell
+each pass over the source, decides which block it gives. Of the last block that
+a source gives only as many words are taken as its target still lacks, so small
+sources get their share too. Numbers alone tell
 which words a slot holds; documents are joined to them by block.
 
 A busy source is laid out in about as many groups as the square root of the
@@ -27,18 +29,19 @@ WORD = r"[^\x20\x09-\x0D]+"
 ROUNDS, CHUNK = 10, 4096
 
 
-def permuted(x: Column, n: Column, *seed: Column) -> Column:
+def permuted(x: Column, n: Column, *seed: Column, inverse: bool = False) -> Column:
     """A pseudorandom permutation of 0 to ``n`` - 1, chosen by ``seed``.
 
     In each round a number and its mirror image about a random point change
-    places or not, as a hash of the pair decides, so any ``n`` will do.
+    places or not, as a hash of the pair decides, so any ``n`` will do. The
+    same rounds from last to first are the ``inverse``.
     """
 
     def round_(y: Column, r: Column) -> Column:
         mirror = F.pmod(F.pmod(F.xxhash64(r, *seed), n) - y, n)
         return F.when(F.xxhash64(F.greatest(y, mirror), r, *seed) % 2 == 0, y).otherwise(mirror)
 
-    rounds = F.array(*(F.lit(r) for r in range(ROUNDS)))
+    rounds = F.array(*(F.lit(r) for r in (reversed(range(ROUNDS)) if inverse else range(ROUNDS))))
     return F.aggregate(rounds, x.cast("long"), round_)
 
 
@@ -100,15 +103,26 @@ def lay_out(sized: DataFrame, weights: tuple[float, ...]) -> tuple[DataFrame, Da
 
 def slots(sources: DataFrame, block: int) -> DataFrame:
     """One row per slot of the mix: ``slot``, source ``number``, ``block``
-    number in the source, and the ``pass`` over the source that gives it."""
+    number in the source, the ``pass`` over the source that gives it, and how
+    many words to ``take`` from it at most."""
     upto = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Some full passes, then one that ends where the target is met. It matters
+    # there whether the source's last block, short by ``gap``, has come by then.
     drawn = (
-        sources.withColumn("draws", F.round(F.col("target") / block).cast("long"))
+        sources.where("target > 0")
+        .withColumn("words", F.greatest(F.round("target"), F.lit(1)).cast("long"))
+        .withColumn("blocks", F.ceil(F.col("size") / block))
+        .withColumn("gap", F.col("blocks") * block - F.col("size"))
+        .withColumn("full", F.expr("words div size"))
+        .withColumn("rest", F.expr("words % size"))
+        .withColumn("last", permuted(F.col("blocks") - 1, F.col("blocks"), F.col("number"), F.col("full"), inverse=True))
+        .withColumn("more", F.ceil(F.col("rest") / block))
+        .withColumn("more", F.expr(f"if(more <= last, more, ceil((rest + gap) / {block}))"))
+        .withColumn("final", F.expr(f"rest - (more - 1) * {block} + if(more - 1 > last, gap, 0)"))
+        .withColumn("draws", F.expr("full * blocks + more"))
         .withColumn("first", F.coalesce(F.sum("draws").over(upto), F.lit(0)))
         .withColumn("all", F.sum("draws").over(everything))
-        .withColumn("blocks", F.ceil(F.col("size") / block))
-        .where("draws > 0")
     )
     chunks = drawn.withColumn("chunk", F.explode(F.expr(f"sequence(0, (draws - 1) div {CHUNK})")))
     # A fixed number of partitions: the few rows here become many below, which
@@ -122,6 +136,7 @@ def slots(sources: DataFrame, block: int) -> DataFrame:
         "number",
         permuted(F.col("draw") % F.col("blocks"), F.col("blocks"), F.col("number"), F.col("pass")).alias("block"),
         "pass",
+        F.when(F.col("draw") == F.col("draws") - 1, F.col("final")).otherwise(block).alias("take"),
     )
 
 
@@ -161,9 +176,9 @@ def mix(
     span = F.expr(f"sequence(at div {block}, (at + size - 1) div {block})")
     pieces = placed.where("size > 0").select("number", "at", "size", F.explode(span).alias("block"))
     begin = F.greatest(F.col("at"), F.col("block") * block)
-    end = F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * block)
+    end = F.least(F.col("at") + F.col("size"), F.col("block") * block + F.col("take"))
     # For the same reason neither side may be broadcast on its estimated size.
-    parts = slots(sources, block).hint("shuffle_merge").join(pieces, ["number", "block"])
+    parts = slots(sources, block).hint("shuffle_merge").join(pieces, ["number", "block"]).where(begin < end)
     return parts.select(
         F.expr(f"slot div {shard}").alias("shard"),
         "slot",

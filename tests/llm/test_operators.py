@@ -301,6 +301,18 @@ def test_mix_meets_targets_and_repeats_no_word_thrice(spark):
     assert mixing.mix(docs.limit(0))[0].count() == 0
 
 
+def test_small_sources_meet_their_targets(spark):
+    rng = random.Random(8)
+    sizes = [1, 5, 15, 20, 47, 100, 127, 300, 383, 512, 513, 700, 1500, 9000]
+    docs = documents(spark, [prose(rng, n) for n in sizes], [f"s{i:02}" for i in range(len(sizes))])
+    for block in (64, 512):
+        parts, placed = mixing.mix(docs, block=block)
+        taken = {r["number"]: r["taken"] for r in parts.groupBy("number").agg(F.sum("length").alias("taken")).collect()}
+        targets = {r["number"]: r["target"] for r in placed.collect()}
+        assert len(targets) == len(sizes)
+        assert all(abs(taken.get(i, 0) - t) <= 1 for i, t in targets.items())
+
+
 def test_mixed_documents_hold_the_words_taken(spark):
     rng = random.Random(11)
     texts = [prose(rng, rng.randrange(1, 900)) for _ in range(80)] + ODD_TEXTS[:5]
