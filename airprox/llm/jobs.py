@@ -12,7 +12,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airprox.llm import classifiers, mixing, near_dups, packing, personal_data, repetition, vector_search
+from airprox.llm import (
+    classifiers,
+    licenses,
+    mixing,
+    near_dups,
+    packing,
+    personal_data,
+    repetition,
+    vector_search,
+    whitening,
+)
 from airprox.llm.samples import crc32_remainder
 
 
@@ -74,6 +84,30 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's 16 leading components at unit variance, one row each,
+    with the share of the variance that a component explains."""
+    vectors = table(spark, folder, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    white = whitening.whiten(vectors, model, keep=["vec_id"], into="white")
+    explained = F.array(*(F.lit(float(v) / model.total) for v in model.variances)).cast("array<double>")
+    rows = white.select("vec_id", "white.deviation", F.posexplode("white.whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names, and where."""
+    return licenses.license_report(table(spark, folder, "documents"))
+
+
 def repetition_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of words, symbols, repeated lines and passages per document,
     and whether the document passes the quality rules."""

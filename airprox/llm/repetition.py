@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airprox.llm.suffixes import suffix_array
 from airprox.llm.texts import annotate, unused
 from airprox.llm.words import CHARACTER_START, WHITE_SPACE, byte_table, hash_spans, spans
 
@@ -24,36 +25,11 @@ FIELDS = (
 )
 
 
-def _ranks(keys: np.ndarray) -> np.ndarray:
-    return np.unique(keys, return_inverse=True)[1]
-
-
 def repeat_lengths(symbols: np.ndarray) -> np.ndarray:
     """For each position, the length of the longest passage that starts there
     and occurs elsewhere too (occurrences may overlap)."""
-    n = len(symbols)
-    if n < 2:
-        return np.zeros(n, dtype=np.int64)
-    # levels[k] ranks the passages of 2**k symbols, until all differ.
-    levels = [_ranks(symbols)]
-    while levels[-1].max() < n - 1:
-        width, last = 1 << (len(levels) - 1), levels[-1]
-        keys = last * (n + 1)
-        keys[:-width] += last[width:] + 1
-        levels.append(_ranks(keys))
-    order = np.empty(n, dtype=np.int64)
-    order[levels[-1]] = np.arange(n)
-
-    # Common prefix of neighbours in the order, from the widest level down.
-    left, right = order[:-1].copy(), order[1:].copy()
-    common = np.zeros(n - 1, dtype=np.int64)
-    for k in range(len(levels) - 2, -1, -1):
-        ranks = np.append(levels[k], -1)
-        step = (ranks[left] == ranks[right]).astype(np.int64) << k
-        left += step
-        right += step
-        common += step
-    found = np.zeros(n, dtype=np.int64)
+    order, common = suffix_array(symbols)
+    found = np.zeros(len(symbols), dtype=np.int64)
     found[order[:-1]] = common
     found[order[1:]] = np.maximum(found[order[1:]], common)
     return found

@@ -44,17 +44,11 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _VALUES = constants(256, 1)
 _LOWER = _VALUES[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
 _WINDOW = constants(64, 2)
-_powers = _inverses = np.ones(1, dtype=np.uint64)
-
-
-def _grow(n: int) -> None:
-    """Extend the tables of powers to the longest text seen so far."""
-    global _powers, _inverses
-    if len(_powers) < n:
-        size = 1 << max(16, (n - 1).bit_length())
-        steps = np.full((2, size), [[_BASE], [_INVERSE]], dtype=np.uint64)
-        steps[:, 0] = 1
-        _powers, _inverses = np.multiply.accumulate(steps, axis=1)
+#: Bytes that are hashed at once, so that the tables of powers stay small.
+PIECE = 1 << 16
+_POWERS, _INVERSES = (
+    np.multiply.accumulate(np.array([1] + [base] * PIECE, dtype=np.uint64)) for base in (_BASE, _INVERSE)
+)
 
 
 def spans(text: np.ndarray, separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
@@ -69,12 +63,33 @@ def hash_spans(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case
     """A 64-bit hash of each span; ``fold_case`` reads A-Z as a-z.
 
     A span's hash is a polynomial in its bytes, taken from prefix sums over
-    the text, so the cost does not depend on the number of spans.
+    the text, so the cost does not depend on the number of spans. They are
+    sorted and do not overlap; long texts are treated piece by piece.
     """
-    _grow(len(text) + 1)
-    sums = np.zeros(len(text) + 1, dtype=np.uint64)
-    np.cumsum((_LOWER if fold_case else _VALUES)[text] * _powers[: len(text)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _inverses[starts] + (ends - starts).astype(np.uint64))
+    values = _LOWER if fold_case else _VALUES
+    found, at = np.empty(len(starts), dtype=np.uint64), 0
+    while at < len(starts):
+        first = starts[at]
+        to = int(np.searchsorted(ends, first + PIECE, side="right"))
+        if to <= at:
+            found[at], at = _hash_long(values, text[first : ends[at]]), at + 1
+            continue
+        piece = text[first : ends[to - 1]]
+        sums = np.zeros(len(piece) + 1, dtype=np.uint64)
+        np.cumsum(values[piece] * _POWERS[: len(piece)], out=sums[1:])
+        a, b = starts[at:to] - first, ends[at:to] - first
+        found[at:to] = (sums[b] - sums[a]) * _INVERSES[a]
+        at = to
+    return mix(found + (ends - starts).astype(np.uint64))
+
+
+def _hash_long(values: np.ndarray, word: np.ndarray) -> int:
+    """The polynomial of a word that is longer than a piece."""
+    total = 0
+    for at in range(0, len(word), PIECE):
+        part = values[word[at : at + PIECE]]
+        total += int((part * _POWERS[: len(part)]).sum()) * pow(_BASE, at, 1 << 64)
+    return total % (1 << 64)
 
 
 def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
