@@ -29,6 +29,8 @@ from airprox.operators.graph import materialize
 LARGEST = 2.0**40
 #: Components with a smaller share of the largest variance are rounding noise.
 LEAST_SHARE = 1e-10
+#: Tasks that add up the sums of all others.
+MERGING = 16
 
 
 # --- eigenvalues ------------------------------------------------------------------
@@ -164,32 +166,42 @@ def _filled(x: Column, width: int, offset: int) -> Column:
     return F.concat(F.slice(x, 1, width), F.array_repeat(F.lit(offset).cast("long"), F.lit(width) - F.size(x)))
 
 
-def _rows(column: pa.Array, width: int) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), width)
+def _rows(column: pa.Array) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _added(fit: DataFrame, width: int, values: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """The sum of ``values`` over all vectors, added up in every task first."""
+def _added(fit: DataFrame, values: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
+    """The sum of ``values`` over all vectors. Each task adds up its own into
+    one row, ``MERGING`` tasks add up these, and the driver the rest."""
 
-    def run(batches):
-        total = None
-        for batch in batches:
-            now = values(_rows(batch.column(0), width))
-            total = now if total is None else total + now
-        if total is not None:
-            yield pa.RecordBatch.from_pydict({"cell": np.arange(len(total)), "value": total})
+    def adding(values):
+        def run(batches):
+            total = None
+            for batch in batches:
+                now = values(_rows(batch.column(0))) if len(batch) else 0
+                total = now if total is None else total + now
+            if total is not None:
+                yield pa.RecordBatch.from_pydict({"total": [total]})
+
+        return run
 
     ship_package(fit.sparkSession)
-    found = fit.mapInArrow(run, f"cell long, value {kind}").groupBy("cell").agg(F.sum("value").alias("value"))
-    return found.orderBy("cell").toArrow().column("value").to_numpy()
+    sums = fit.mapInArrow(adding(values), f"total array<{kind}>").repartition(MERGING)
+    sums = sums.mapInArrow(adding(lambda totals: totals.sum(axis=0)), sums.schema).toArrow()
+    return _rows(sums.column("total").combine_chunks()).sum(axis=0)
 
 
 def _covariance(fit: DataFrame, model: Whitening, centred: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """Covariance of ``centred`` vectors of ``size`` entries, one triangle summed."""
     upper = np.triu_indices(size)
-    sums = _added(fit, len(model.sums), lambda x: (lambda c: (c.T @ c)[upper])(centred(x)), "double")
+
+    def products(x: np.ndarray) -> np.ndarray:
+        c = centred(x)
+        return (c.T @ c)[upper]
+
     out = np.zeros((size, size))
-    out[upper] = sums / model.rows
+    out[upper] = _added(fit, products, "double") / model.rows
     return np.triu(out) + np.triu(out, 1).T
 
 
@@ -213,7 +225,7 @@ def fit_whitening(
     if not width:
         return Whitening(scale, offset, rows, np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros(0), 0.0)
 
-    sums = _added(fit, width, lambda x: x.sum(axis=0), "long")
+    sums = _added(fit, lambda x: x.sum(axis=0), "long")
     model = Whitening(scale, offset, rows, sums, np.eye(width), np.zeros(0), 0.0)
     covariance = _covariance(fit, model, model.whitened, width)
     variances, axes = leading_eigenpairs(covariance, components)
@@ -252,7 +264,7 @@ def whiten(
     def run(batches):
         for batch in batches:
             *kept, column = batch.columns
-            found = _rows(column, width)
+            found = _rows(column) if width else np.zeros((len(column), 0), np.int64)
             white = pa.array(list(model.whitened(found)), to_arrow_type(made["whitened"].dataType))
             fields = pa.StructArray.from_arrays([squares(found), white], made.names)
             yield pa.RecordBatch.from_arrays([*kept, fields], schema.names)
