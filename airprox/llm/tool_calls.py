@@ -16,6 +16,8 @@ from airprox.operators.joins import broadcast_if_small
 from airprox.operators.sequence import number_rows
 
 KEY = ["conv_id", "call_id"]
+#: The level of calls that cannot be put in order.
+CIRCULAR = 1 << 30
 
 
 def json_type(value: Column) -> Column:
@@ -58,30 +60,79 @@ def argument_problems(arguments: Column, parameters: Column) -> Column:
     )
 
 
-def levels(calls: DataFrame) -> DataFrame:
-    """For each (``conv_id``, ``call_id``) the length of the longest chain of
-    needed calls before it; calls that need each other in a circle are left out.
+def detours(calls: DataFrame) -> DataFrame:
+    """For each (``conv_id``, ``call_id``) that has to wait for a later turn its
+    ``level``: the most jumps to a later turn on any chain of its needs.
 
-    Every round places the calls all of whose needs are placed, so there are
-    as many rounds as the longest chain has links.
+    Sorted by level and turn, every call comes after those it needs. Where all
+    needs name earlier turns, as they mostly do, there is nothing to follow. Calls
+    that need each other in a circle, or need such calls, get ``CIRCULAR``.
     """
-    nodes = calls.select(*KEY).dropna(subset=["call_id"]).distinct()
-    needed = nodes.withColumnRenamed("call_id", "need")
-    edges = calls.select(*KEY, F.explode("needs").alias("need")).distinct().join(needed, ["conv_id", "need"])
-    waiting = materialize(edges)
-    placed = nodes.join(waiting, KEY, "left_anti").withColumn("level", F.lit(0))
-    while True:
-        before = placed.select("conv_id", F.col("call_id").alias("need"), "level")
-        found = (
-            waiting.join(before, ["conv_id", "need"], "left")
-            .groupBy(*KEY)
-            .agg(F.bool_and(F.col("level").isNotNull()).alias("ready"), (F.max("level") + 1).alias("level"))
-        )
-        found = materialize(found.where("ready").drop("ready"))
+    turn = F.coalesce("turn", F.lit(-1 << 31))  # calls without a turn come first
+    nodes = calls.dropna(subset=["call_id"]).groupBy(*KEY).agg(F.min(turn).alias("first"), F.max(turn).alias("last"))
+    needed = nodes.select("conv_id", F.col("call_id").alias("need"), F.col("last").alias("before"))
+    jump = F.struct("before", "need") >= F.struct("first", "call_id")
+    edges = calls.select(*KEY, F.explode("needs").alias("need")).distinct().join(nodes, KEY)
+    edges = materialize(edges.join(needed, ["conv_id", "need"]).select(*KEY, "need", jump.cast("int").alias("jump")))
+    late = edges.where("jump > 0").select("conv_id").distinct()
+    waiting = materialize(edges.join(late, "conv_id", "left_semi"))
+    calls = nodes.join(late, "conv_id", "left_semi").select(*KEY)
+    placed = materialize(calls.join(waiting, KEY, "left_anti").withColumn("level", F.lit(0)))
+    while not waiting.isEmpty():
+        found = follow(waiting, placed)
         if found.isEmpty():
-            return placed
-        placed = placed.unionByName(found)
+            stuck = waiting.select(*KEY).distinct().withColumn("level", F.lit(CIRCULAR))
+            return placed.unionByName(stuck).where("level > 0")
+        placed = materialize(placed.unionByName(found))
         waiting = materialize(waiting.join(found, KEY, "left_anti"))
+    return placed.where("level > 0")
+
+
+def follow(waiting: DataFrame, placed: DataFrame) -> DataFrame:
+    """Levels of all calls that lead to ``placed`` ones over single needs.
+
+    A call's level is ``least``, or that of its one open need ``next`` plus
+    ``more``. Each step replaces a need by the need's own, so chains of any length
+    take as many steps as their length has binary digits.
+    """
+    before = placed.select("conv_id", F.col("call_id").alias("need"), "level")
+    is_open = F.col("level").isNull()
+    cur = (
+        waiting.join(before, ["conv_id", "need"], "left")
+        .groupBy(*KEY)
+        .agg(
+            F.coalesce(F.max(F.col("level") + F.col("jump")), F.lit(0)).alias("least"),
+            F.count_if(is_open).alias("open"),
+            F.max(F.when(is_open, F.col("need"))).alias("next"),
+            F.coalesce(F.max(F.when(is_open, F.col("jump"))), F.lit(0)).alias("more"),
+        )
+        .where("open < 2")
+        .drop("open")
+    )
+    cur = materialize(cur)
+    for _ in range(cur.count().bit_length()):
+        if cur.where("next is not null").isEmpty():
+            break
+        ahead = cur.select(
+            "conv_id",
+            F.col("call_id").alias("next"),
+            F.col("least").alias("its_least"),
+            F.col("next").alias("its_next"),
+            F.col("more").alias("its_more"),
+            F.lit(True).alias("known"),
+        )
+        # What leads to a call with several open needs has to wait for it.
+        cur = materialize(
+            cur.join(ahead, ["conv_id", "next"], "left")
+            .where("next is null or known")
+            .select(
+                *KEY,
+                F.greatest("least", F.col("its_least") + F.col("more")).alias("least"),
+                F.col("its_next").alias("next"),
+                (F.col("more") + F.coalesce("its_more", F.lit(0))).alias("more"),
+            )
+        )
+    return cur.where("next is null").select(*KEY, F.col("least").alias("level"))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -105,18 +156,18 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         F.array_sort(F.collect_set(F.struct("parameter", "type", "required"))).alias("parameters")
     )
     answers = results.groupBy(*KEY).agg(F.min("content").alias("content"))
-    depth = levels(calls)
+    later = detours(calls)
 
     linked = (
         calls.join(answers.hint("shuffle_hash"), KEY, "left")
-        .join(depth, KEY, "left")
-        .join(broadcast_if_small(parameters), "name", "left")
+        .join(later, KEY, "left")
+        .join(broadcast_if_small(parameters, schemas.count()), "name", "left")
     )
     given = F.try_parse_json("arguments")
     checked = linked.withColumn(
         "problems", argument_problems(F.try_variant_get(given, "$", "map<string,variant>"), F.col("parameters"))
     )
-    circular = F.col("level").isNull() & F.col("call_id").isNotNull()
+    circular = F.coalesce(F.col("level") == CIRCULAR, F.lit(False))
     checked = checked.withColumn(
         "problems", F.when(circular, F.array_append("problems", F.lit("circular needs"))).otherwise(F.col("problems"))
     )
@@ -131,7 +182,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     )
     rows = checked.select(
         "conv_id", "turn", "call_id", "name", "problems", written.alias("json"),
-        F.when(circular, 1 << 30).otherwise(F.coalesce("level", F.lit(0))).alias("level"),
+        F.coalesce("level", F.lit(0)).alias("level"),
     )
-    ordered = number_rows(rows, ["level", "turn", "call_id"], group=["conv_id"], name="position")
+    # As a struct, so that calls without a conversation are numbered too.
+    rows = rows.withColumn("conversation", F.struct("conv_id"))
+    ordered = number_rows(rows, ["level", "turn", "call_id"], group=["conversation"], name="position")
     return ordered.select("conv_id", "position", "call_id", "name", "problems", "json")

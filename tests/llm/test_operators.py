@@ -483,3 +483,57 @@ def test_crc_split_matches_zlib(spark):
 
     rows = spark.range(50).select("id", crc32_remainder(F.col("id"), 4).alias("r")).collect()
     assert all(r["r"] == zlib.crc32(str(r["id"]).encode()) % 4 for r in rows)
+
+
+CALLS = "conv_id long, turn int, call_id string, name string, arguments string, needs array<string>"
+RESULTS = "conv_id long, call_id string, content string"
+PARAMETERS = "name string, parameter string, type string, required boolean"
+
+
+def linked(spark, calls, results=(), schemas=()):
+    made = (spark.createDataFrame(list(r), s) for r, s in zip((calls, results, schemas), (CALLS, RESULTS, PARAMETERS)))
+    return tool_calls.link_tool_calls(*made)
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_long_chains_of_calls(spark, step):
+    # Each call needs the one before it, or the one after it.
+    calls = [(1, i, f"c{i:04}", "t", "{}", [f"c{i - step:04}"]) for i in range(2000)]
+    found = linked(spark, calls)
+    assert len(found._jdf.queryExecution().logical().toString()) < 20_000
+    order = [r["call_id"] for r in found.orderBy("position").collect()]
+    assert order == [c[2] for c in calls][::step]
+
+
+def test_calls_come_after_all_they_need(spark):
+    rng = random.Random(12)
+    calls, circular = [], set()
+    for conv in range(30):
+        turns = rng.sample(range(40), 7)
+        ids = [f"{conv}-{i}" for i in range(7)]
+        needs = {i: {ids[j] for j in rng.sample(range(i), min(i, rng.choice([0, 1, 1, 2])))} for i in range(7)}
+        if conv % 5 == 0:
+            needs[3].add(ids[6])
+            needs[6].add(ids[3])
+            stuck = {ids[3], ids[6]}
+            while len(stuck) < len(stuck := stuck | {ids[i] for i in needs if needs[i] & stuck}):
+                pass
+            circular |= stuck
+        calls += [(conv, turns[i], ids[i], "t", "{}", sorted(needs[i])) for i in range(7)]
+    rng.shuffle(calls)
+    place = {r["call_id"]: r for r in linked(spark, calls).collect()}
+    assert {i for i, r in place.items() if "circular needs" in r["problems"]} == circular
+    for _, _, call, _, _, needs in calls:
+        if call not in circular:
+            assert all(place[n]["position"] < place[call]["position"] for n in needs)
+
+
+def test_odd_tool_calls(spark):
+    assert linked(spark, []).count() == 0
+    long = '{"query": "' + "x" * 2_000_000 + '"}'
+    calls = [(1, None, "a", "t", long, ["b"]), (1, 2, "b", None, None, None), (None, 1, "c", "t", "", [None]), (1, 2, "b", None, None, None)]
+    rows = with_clashes(linked(spark, calls, [(1, "a", None), (None, "c", "x")])).collect()
+    assert len(rows) == 4
+    by_id = {r["call_id"]: r for r in rows}
+    assert len(by_id["a"]["json"]) > 2_000_000 and by_id["a"]["position"] == 3
+    assert all(r["problems"] == ["unknown tool"] for r in rows)
