@@ -17,7 +17,6 @@ import os
 import re
 from collections import deque
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -28,12 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from airprox.llm.texts import quoted, ship_package
+from airprox.llm.texts import kept_for_stage, quoted, ship_package
 
-#: Tokens that one run of the cutting algorithm looks at, and words whose ids
-#: are remembered; both bound a task's memory.
+#: Tokens that one run of the cutting algorithm looks at, and bytes of words and
+#: ids that are remembered; both bound a task's memory.
 BLOCK_TOKENS = 1_000_000
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_BYTES = 160 << 20
+#: What a remembered word takes besides its characters and ids.
+_ENTRY_BYTES = 180
 #: Cost in tokens of a cut at the end of a sentence, and within one.
 SENTENCE_PENALTY, WORD_PENALTY = 2, 16
 #: Tokens between places for a cut where sentences are longer.
@@ -49,50 +50,73 @@ class Encoder:
     """Token ids of texts, each part of a text encoded once and remembered.
 
     This holds for tokenizers that treat the parts apart from each other and
-    perhaps ignore case, which is tried out first. Others get whole texts.
+    perhaps ignore case, which is tried out first. Others get whole texts. With
+    ``markers``, strings like ``<|endoftext|>`` in a text become the tokens that
+    they name, as the tokenizer has it; otherwise they are ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, markers: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not markers
+        # Words met lately, and those met before that; only the former grow.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.size = 0
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.markers = {t.content: i.to_bytes(4, "little") for i, t in added.items() if markers or not t.special}
+        exact = not any(t.normalized or t.lstrip or t.rstrip or t.single_word for t in added.values())
         probe = "An ab,cd. It's\n\nÉté... x1, (b) end."
         whole, lower, *parts = self._encode([probe, probe.lower(), *_PART.findall(probe)])
-        self.by_part, self.ignores_case = whole == b"".join(parts), whole == lower
+        self.by_part, self.ignores_case = exact and whole == b"".join(parts), whole == lower
+        # Markers are found before texts are put in lower case, which must not
+        # bring new ones into being.
+        self.tokenizer.encode_special_tokens |= self.by_part
         # Plain words may skip the steps that would leave them as they are.
         steps = self.tokenizer.pre_tokenizer
         self.plain = self.by_part and steps is not None and [w for w, _ in steps.pre_tokenize_str("abcd")] == ["abcd"]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
     def _learn(self, parts: list[str]) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = set(parts).difference(self.known)
+        if self.size > REMEMBERED_BYTES // 2:
+            self.older, self.known, self.size = self.known, {}, 0
+        new = {p for p in parts if p not in self.known}
+        found = {p: self.older[p] for p in new if p in self.older}
+        new.difference_update(found)
         plain = {p for p in new if self.plain and _PLAIN.fullmatch(p)}
         model = self.tokenizer.model
         for p in plain:
-            self.known[p] = b"".join(t.id.to_bytes(4, "little") for t in model.tokenize(p))
+            found[p] = b"".join([t.id.to_bytes(4, "little") for t in model.tokenize(p)])
         rest = list(new - plain)
-        self.known.update(zip(rest, self._encode(rest)))
+        found.update(zip(rest, self._encode(rest)))
+        self.known.update(found)
+        self.size += sum(map(len, found)) + sum(map(len, found.values())) + _ENTRY_BYTES * len(found)
 
     def __call__(self, text: str) -> np.ndarray:
         if not self.by_part:
             return np.frombuffer(self._encode([text])[0], dtype="<u4")
+        found, at = [], 0
+        if any(m in text for m in self.markers):
+            for m in re.finditer("|".join(map(re.escape, sorted(self.markers, key=len, reverse=True))), text):
+                found += [self._plain_text(text[at : m.start()]), self.markers[m[0]]]
+                at = m.end()
+        found.append(self._plain_text(text[at:]))
+        return np.frombuffer(b"".join(found), dtype="<u4")
+
+    def _plain_text(self, text: str) -> bytes:
         if self.ignores_case and _western(text):
             text = text.lower()
         parts = _PART.findall(text)
         try:
-            found = b"".join(map(self.known.__getitem__, parts))
+            return b"".join(map(self.known.__getitem__, parts))
         except KeyError:
             self._learn(parts)
-            found = b"".join(map(self.known.__getitem__, parts))
-        return np.frombuffer(found, dtype="<u4")
+            return b"".join(map(self.known.__getitem__, parts))
 
     def sentence_ends(self) -> np.ndarray:
         """For each token id, whether a sentence can end with it."""
@@ -113,12 +137,6 @@ def _western(text: str) -> bool:
     return True
 
 
-@lru_cache(maxsize=1)
-def encoder(tokenizer_json: str) -> Encoder:
-    """The encoder of this Python process, kept from one task to the next."""
-    return Encoder(tokenizer_json)
-
-
 def best_cuts(places: list[int], penalties: list[int], window: int) -> list[int]:
     """Indices of the cuts with the least padding and penalties.
 
@@ -166,7 +184,7 @@ def candidates(ids: np.ndarray, ends: np.ndarray, sentence: np.ndarray, stride:
 
 
 class Packer:
-    """Packs a stream of documents; holds at most one block of tokens."""
+    """Packs a stream of documents; looks at two blocks of tokens at most."""
 
     def __init__(self, window: int, sentence: np.ndarray, first_id: int):
         self.window, self.sentence, self.sequence = window, sentence, first_id
@@ -175,10 +193,13 @@ class Packer:
         self.size = 0
 
     def add(self, key: object, ids: np.ndarray) -> Iterator[tuple]:
-        self.open.append((key, ids, 0, len(ids)))
-        self.size += len(ids)
-        if self.size >= max(BLOCK_TOKENS, 4 * self.window):
-            yield from self._cut(False)
+        block = max(BLOCK_TOKENS, 4 * self.window)
+        for start in range(0, len(ids), block):
+            part = ids[start : start + block]
+            self.open.append((key, part, start, len(ids)))
+            self.size += len(part)
+            if self.size >= block:
+                yield from self._cut(False)
 
     def finish(self) -> Iterator[tuple]:
         if self.size:
@@ -187,6 +208,7 @@ class Packer:
     def _cut(self, all_of_it: bool) -> Iterator[tuple]:
         ids = np.concatenate([d[1] for d in self.open])
         ends = np.cumsum([len(d[1]) for d in self.open])
+        ends = ends[[start + len(part) == total for _, part, start, total in self.open]]
         places, penalties = candidates(ids, ends, self.sentence, self.stride)
         cuts = [places[j] for j in best_cuts(places, penalties, self.window)]
         if all_of_it:
@@ -223,12 +245,14 @@ def pack(
     text: str = "text",
     window: int = 2048,
     end_id: int = 1,
+    markers: bool = True,
 ) -> DataFrame:
     """Sequences of at most ``window`` tokens (a power of two), one row per piece.
 
     A document is its text's ids under the tokenizer file ``tokenizer``,
-    without special tokens, then ``end_id``; a null or empty text is just
-    ``end_id``. Each of its tokens lies in exactly one piece. Columns:
+    without tokens put around it, then ``end_id``; a null or empty text is just
+    ``end_id``. Marker strings in a text stand for their tokens, unless ``markers``
+    is false. Each of its tokens lies in exactly one piece. Columns:
     ``doc_id``, ``start`` (tokens of the document before the piece),
     ``length``, ``ids`` (little-endian 32-bit), ``doc_tokens``,
     ``sequence_id``, and ``offset`` in the sequence.
@@ -250,7 +274,8 @@ def pack(
         return pa.RecordBatch.from_arrays(columns, schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(model)
+        kept = kept_for_stage()
+        encode = kept.get("encoder") or kept.setdefault("encoder", Encoder(model, markers))
         # Ids of different partitions lie far apart, and a task that runs
         # again gives the same ones.
         packer = Packer(window, encode.sentence_ends(), TaskContext.get().partitionId() << 36)

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 
 _shipped: set[str] = set()
+_kept: dict[object, dict] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -29,6 +31,17 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(context.applicationId)
 
 
+def kept_for_stage() -> dict:
+    """What this Python process keeps for later tasks of the same stage. It is
+    dropped when a task of another stage begins here."""
+    context = TaskContext.get()
+    stage = context and context.stageId()
+    if stage not in _kept:
+        _kept.clear()
+        pa.default_memory_pool().release_unused()
+    return _kept.setdefault(stage, {})
+
+
 def quoted(name: str) -> str:
     """The name as a column reference, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
@@ -75,6 +88,7 @@ def annotate(
     schema = T.StructType([df.schema[c] for c in keep] + [T.StructField(into, out)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept_for_stage()
         work = make()
         for batch in batches:
             *kept, texts = batch.columns

@@ -154,16 +154,19 @@ def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def test_packing_keeps_every_token_once(spark, tokenizer):
+@pytest.mark.parametrize("markers", [True, False])
+def test_packing_keeps_every_token_once(spark, tokenizer, markers):
     from tokenizers import Tokenizer
 
     rng = random.Random(3)
     texts = ODD_TEXTS[:5] + [prose(rng, rng.randrange(1, 900)) + ". The end!" for _ in range(60)]
     texts += ["it's <|endoftext|> É́ don't... A b", "w" * 20_000]
-    pieces = packing.pack(with_clashes(documents(spark, texts).repartition(3)), tokenizer, window=256).collect()
+    texts += ["<|endoftext|>", "a<|EndOfText|>b <|endoftext|>. <|startoftext|>C", "É <|ENDOFTEXT|> <|endoftext |> <|endoftext|><|endoftext|>"]
+    docs = with_clashes(documents(spark, texts).repartition(3))
+    pieces = packing.pack(docs, tokenizer, window=256, markers=markers).collect()
 
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
+    plain.encode_special_tokens = not markers
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p["doc_id"]].append(p)
@@ -185,6 +188,26 @@ def test_packing_keeps_every_token_once(spark, tokenizer):
     assert packing.pack(documents(spark, []), tokenizer).count() == 0
 
 
+def test_words_are_encoded_alike_after_being_forgotten(tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_BYTES", 20_000)
+    encode = packing.Encoder(open(tokenizer, encoding="utf-8").read())
+    rng = random.Random(4)
+    texts = [prose(rng, 60, 3000) for _ in range(100)]
+    found = [encode(t).tolist() for t in texts]
+    assert encode.by_part and found == [encode.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(encode.known) + len(encode.older) < 250
+
+
+def test_documents_longer_than_a_block(monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_TOKENS", 100)
+    packer = packing.Packer(16, np.zeros(10, dtype=bool), 0)
+    sizes = [5, 1000, 3, 250]
+    pieces = [p for key, n in enumerate(sizes) for p in packer.add(key, np.arange(n, dtype="<u4"))] + list(packer.finish())
+    for key, n in enumerate(sizes):
+        mine = [np.frombuffer(p[3], "<u4") for p in pieces if p[0] == key]
+        assert np.concatenate(mine).tolist() == list(range(n))
+
+
 def test_cuts_are_the_cheapest_of_all():
     rng = random.Random(8)
     for _ in range(300):
