@@ -149,7 +149,7 @@ def triage(encounters: DataFrame, reports: DataFrame, positions: DataFrame, gap_
     intended company, in fixed order: ``shared_address``, ``jump``,
     ``same_aircraft``, ``together``. None for a real close call."""
     shared = duplicate_addresses(reports).select(snapshot_ts_of(F.col("source_file")).alias("snapshot_ts"), "icao")
-    found = materialize(encounters)
+    found = encounters = materialize(encounters)
     for name, marks in (("shared_address", shared.distinct()), ("jump", jumps(positions))):
         for side in ("a", "b"):
             keys = {c: f"{c}_{side}" if c == "icao" else c for c in marks.columns}

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from airprox.operators import archive as arc
 from airprox.operators import feed as fd
-from airprox.operators import approaches, present, review, summaries, tracks
+from airprox.operators import approaches, prediction, present, review, summaries, tracks
 from airprox.operators.graph import materialize
 from airprox.operators.positions import clean_positions, complete_reports, decode_trails, first_point_per_second, validate_reports
 from airprox.operators.proximity import airport_matches as match_airports
 from airprox.operators.proximity import candidate_pairs as pair_candidates
 from airprox.operators.proximity import close_pairs as measure_pairs
 from airprox.operators.proximity import airport_exclusions, near_airports
-from airprox.plans import archive_store
+from airprox.plans import archive_store, area_store
 from airprox.plans.detection import close_pairs_of, detect_encounters, detect_from_positions
 from airprox.operators.positions import positions as clean_positions_of
 from airprox.schemas import POSITION_COLUMNS
@@ -258,6 +258,12 @@ def interpolated_approaches(spark: SparkSession, root: str) -> DataFrame:
 
 # -- feed monitoring -------------------------------------------------------
 
+def predicted_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs that heading and speed will bring too close within two minutes, and whether they did."""
+    positions = clean_positions_of(reports(spark, root))
+    return prediction.predicted_conflicts(positions, airports(spark, root), encounters_global_scope(spark, root))
+
+
 def file_minutes(spark: SparkSession, root: str) -> DataFrame:
     """Every delivered minute file with its minute, deliveries, reports and lateness."""
     return fd.file_minutes(feed(spark, root))
@@ -300,6 +306,16 @@ def area_pairs_all(spark: SparkSession, root: str, lat: float = DEFAULT_LAT, lon
     return summaries.area_pairs_all(stored(spark, root), lat, lon)
 
 
+def archive_by_area(
+    spark: SparkSession, root: str, lat: float = DEFAULT_LAT, lon: float = DEFAULT_LON, out: str | None = None
+) -> DataFrame:
+    """The all-dates area question, answered from a copy of the archive laid
+    out by place (by default in a fresh folder under the checkpoint folder)."""
+    path = out or f"{checkpoint_dir(spark).rstrip('/')}/archives/by-area-{uuid.uuid4().hex[:8]}"
+    area_store.store_by_area(archive(spark, root), path)
+    return summaries.area_pairs_all(archive_encounters(area_store.read_area(spark, path, lat, lon)), lat, lon)
+
+
 def result_count(spark: SparkSession, root: str, lat: float = DEFAULT_LAT, lon: float = DEFAULT_LON, day: str = DEFAULT_DAY) -> DataFrame:
     """The page's found-count: pairs and stored points behind an area query."""
     return summaries.result_count(area_pairs_day(spark, root, lat, lon, day))

@@ -643,6 +643,32 @@ SELECT lo AS icao_low, hi AS icao_high, count(*) AS seconds, min(s.pos_time) AS
 FROM s LEFT JOIN known USING (lo, hi, pos_time) GROUP BY lo, hi"""
 
 # Job name -> reference SQL.
+PREDICTED_CONFLICTS_SQL = "WITH " + _detection() + f""",
+enc AS (WITH {_detection(per_file=False)} {_encounters_select(per_file=False)}),
+states AS (
+  SELECT * FROM (
+    SELECT *, upper(icao) AS address,
+           row_number() OVER (PARTITION BY snapshot_ts, upper(icao) ORDER BY pos_time DESC, report_idx, point_idx) AS rn
+    FROM clean_positions WHERE pos_time <= snapshot_ts)
+  WHERE rn = 1 AND snapshot_ts - pos_time <= 60 AND isfinite(track) AND isfinite(speed)),
+seconds AS (SELECT *, snapshot_ts + unnest(range(1, 121)) AS t FROM states),
+moved AS (
+  SELECT snapshot_ts, t, address, alt, lat + speed * cos(radians(track)) * (t - pos_time) / 216000 AS lat,
+         lon + speed * sin(radians(track)) * (t - pos_time) / (216000 * cos(radians(lat))) AS lon FROM seconds),
+ahead AS (
+  SELECT a.snapshot_ts, a.t, least(a.address, b.address) AS icao_low, greatest(a.address, b.address) AS icao_high,
+         a.lat AS lat_a, a.lon AS lon_a, a.alt AS alt_a, {_haversine('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS km
+  FROM moved a JOIN moved b ON a.snapshot_ts = b.snapshot_ts AND a.t = b.t
+   AND abs(a.lat - b.lat) <= 0.01::DOUBLE AND abs(a.lon - b.lon) <= 0.01::DOUBLE
+   AND abs(a.alt - b.alt) < 1000 AND a.lat < b.lat AND a.address <> b.address)
+SELECT snapshot_ts, icao_low, icao_high, count(*) AS seconds, min(t) AS first_time,
+       arg_min(t, (round(km, 6), t)) AS closest_time, arg_min(km, (round(km, 6), t)) AS closest_km,
+       EXISTS (SELECT 1 FROM enc e WHERE least(upper(e.icao_a), upper(e.icao_b)) = icao_low
+               AND greatest(upper(e.icao_a), upper(e.icao_b)) = icao_high
+               AND e.pos_time BETWEEN snapshot_ts + 1 AND snapshot_ts + 120) AS happened
+FROM ahead p WHERE km < 1.0::DOUBLE AND NOT EXISTS (SELECT 1 FROM usable_airports ap WHERE {_near()})
+GROUP BY snapshot_ts, icao_low, icao_high"""
+
 REFERENCE_SQL = {
     "report_validation": REPORT_VALIDATION_SQL,
     "trail_points": TRAIL_POINTS_SQL,
@@ -661,6 +687,7 @@ REFERENCE_SQL = {
     "pair_full_track": PAIR_FULL_TRACK_SQL,
     "encounter_rate_by_cell": ENCOUNTER_RATE_BY_CELL_SQL,
     "airspace_density": AIRSPACE_DENSITY_SQL,
+    "predicted_conflicts": PREDICTED_CONFLICTS_SQL,
     "file_minutes": FILE_MINUTES_SQL,
     "trail_quality": TRAIL_QUALITY_SQL,
     "redelivery_check": REDELIVERY_CHECK_SQL,
@@ -669,6 +696,7 @@ REFERENCE_SQL = {
     "report_lookup": REPORT_LOOKUP_SQL,
     "area_pairs_day": AREA_PAIRS_DAY_SQL,
     "area_pairs_all": AREA_PAIRS_ALL_SQL,
+    "archive_by_area": AREA_PAIRS_ALL_SQL,
     "nearest_pairs": NEAREST_PAIRS_SQL,
     "high_altitude_pairs": HIGH_ALTITUDE_PAIRS_SQL,
     "result_count": RESULT_COUNT_SQL,

@@ -22,6 +22,7 @@ _SIDE_DETAIL = [
 UNDECIDED = {
     "area_pairs_day": _SIDE_DETAIL,
     "area_pairs_all": _SIDE_DETAIL,
+    "archive_by_area": _SIDE_DETAIL,
     "nearest_pairs": _SIDE_DETAIL,
     "high_altitude_pairs": _SIDE_DETAIL,
     "report_rows": ["call_a", "reg_a", "alt_a", "type_a", "call_b", "reg_b", "alt_b", "type_b", "alt_diff_ft"],
