@@ -171,17 +171,19 @@ def score_toxicity(docs: DataFrame, model: LinearModel, **options) -> DataFrame:
 # --- language ---------------------------------------------------------------
 
 LANGUAGE_SIZE = 1 << 14
-_FOLD = np.array([b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256)], dtype=np.uint32)
+#: ASCII letters as they are, everything else as a space.
+_LETTER = np.array([c if chr(c).isalpha() else 32 for c in range(128)], dtype=np.uint32)
 
 
 def gram_counts(text: np.ndarray) -> np.ndarray:
-    """Counts of hashed runs of one to four bytes of the text in lower case,
-    where white space, digits and marks all read as a space."""
-    folded = _FOLD[text]
+    """Counts of hashed runs of one to four characters of the text in lower
+    case, where ASCII white space, digits and marks all read as a space."""
+    characters = np.frombuffer(text.tobytes().decode().lower().encode("utf-32-le"), dtype=np.uint32)
+    folded = np.where(characters < 128, _LETTER[np.minimum(characters, 127)], characters)
     grams, hashed = folded, []
-    for n in range(1, 1 + min(4, len(text))):
+    for n in range(1, 1 + min(4, len(folded))):
         hashed.append((grams * np.uint32(0x9E3779B1) + np.uint32(n)) * np.uint32(0x85EBCA6B) >> np.uint32(18))
-        grams = grams[:-1] << np.uint32(8) | folded[n:]
+        grams = grams[:-1] * np.uint32(0x01000193) + folded[n:]
     return np.bincount(np.concatenate(hashed or [folded]), minlength=LANGUAGE_SIZE)
 
 
@@ -260,7 +262,7 @@ def predict_language(
 
     One row per input row with a struct (``lang_pred``, ``score``). A text
     that is null or has no letter, or a model fitted on no rows, gives
-    ``und`` with score 0.
+    ``und`` with score 0. Of equally likely languages the first by name counts.
     """
 
     def make():

@@ -392,6 +392,18 @@ def test_classifiers_on_held_out_rows(spark):
         assert np.mean(right) > 0.95, label
 
 
+def test_languages_that_share_letters_and_pairs_of_letters(spark):
+    # Made-up languages in Cyrillic script: only runs of three letters differ.
+    words = {"x": ["абвабв", "вгдвгд"], "y": ["абдабд", "вгввгв", "бвбв", "дв", "бд"]}
+    words["x"] += ["абдв", "бдаб", "гввг", "вбв", "дабд"[:2]]
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choices(words["xy"[i % 2]], k=30)), "xy"[i % 2], "s", 1) for i in range(200)]
+    docs = spark.createDataFrame(rows, DOCS)
+    model, weigh = classifiers.fit_language(docs.where("doc_id < 100"))
+    found = classifiers.predict_language(docs, model, weigh).where("doc_id >= 100 and language.lang_pred = lang")
+    assert found.count() >= 98
+
+
 def test_classifiers_on_odd_rows_and_without_labels(spark):
     docs = with_clashes(documents(spark, [*ODD_TEXTS, "1 2 — €", "abc"]))
     model, weigh = classifiers.fit_language(docs)
