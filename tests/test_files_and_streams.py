@@ -10,6 +10,7 @@ from airprox.plans import archive_store, daily
 from airprox.sources.airports import load_airports
 from airprox.sources.export import read_json, write_json
 from airprox.sources.snapshots import audit_day, read_day_reports
+from airprox.sources.tables import read_table
 from airprox.streaming import detect as live
 from airprox.streaming import monitors
 
@@ -249,3 +250,24 @@ def test_feed_monitors(spark, workdir):
     assert traffic == {minute_name(0): (2, 2, 2), minute_name(1): (1, 1, 1)}
     late = [(r["source_file"], r["lateness_s"]) for r in monitors.late_file_alerts(spark, alerts).collect()]
     assert late == [(minute_name(1), 1140)]
+
+
+def test_archive_by_area_reads_only_files_that_meet_the_box(spark, data_root, workdir):
+    from airprox.plans import area_store
+
+    # Odd positions are added to the stored rows.
+    stored = read_table(spark, f"{data_root}/odd", "encounter_archive")
+    far = stored.limit(3).withColumn("Lat", F.lit(float("nan")))
+    archive = stored.unionByName(far).unionByName(stored.limit(2).withColumn("Long", F.lit(None).cast("double")))
+    path = f"{workdir}/by-area"
+    area_store.store_by_area(archive, path)
+    back = area_store.read_all(spark, path)
+    assert back.count() == archive.count() and back.exceptAll(archive).count() == 0
+    inside = "Lat between 40.2 and 42.2 and Long between 11.6 and 13.6"
+    found = area_store.read_area(spark, path, 41.2, 12.6)
+    assert found.where(inside).count() == archive.where(inside).count() > 0
+    assert 0 < len(found.inputFiles()) < len(back.inputFiles())
+    for c, lo, hi in (("Lat", 40.2, 42.2), ("Long", 11.6, 13.6)):
+        files = found.where(f"abs({c}) < 1000").groupBy(F.input_file_name()).agg(F.min(c), F.max(c)).collect()
+        assert all(r[1] <= hi and r[2] >= lo for r in files)
+    assert area_store.read_area(spark, path, -80.0, -170.0).count() == 0
