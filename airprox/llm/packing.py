@@ -32,7 +32,7 @@ from airprox.llm.texts import kept_for_stage, quoted, ship_package
 #: Tokens that one run of the cutting algorithm looks at, and bytes of words and
 #: ids that are remembered; both bound a task's memory.
 BLOCK_TOKENS = 1_000_000
-REMEMBERED_BYTES = 160 << 20
+REMEMBERED_BYTES = 128 << 20
 #: What a remembered word takes besides its characters and ids.
 _ENTRY_BYTES = 180
 #: Cost in tokens of a cut at the end of a sentence, and within one.
