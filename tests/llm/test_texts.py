@@ -64,7 +64,7 @@ def test_features_of_odd_texts():
     for text in ("", " ", "a", "é", "\n\n", "1 2"):
         for features in (quality_features, toxicity_features):
             assert len(features(as_bytes(text))) == len(set(features(as_bytes(text)).tolist()))
-        assert gram_counts(as_bytes(text)).sum() == sum(max(0, len(text.encode()) - k) for k in range(4))
+        assert gram_counts(as_bytes(text)).sum() == sum(max(0, len(text) - k) for k in range(4))
 
 
 def test_ftrl_learns_a_sparse_rule_and_reports_honest_probabilities():
