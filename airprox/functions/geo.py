@@ -22,6 +22,11 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(clamped))
 
 
+def finite(value: Column) -> Column:
+    """Whether a number is neither NaN nor infinite; null for null."""
+    return ~F.isnan(value) & (F.abs(value) < float("inf"))
+
+
 def grid_cell(coord: Column, cell_deg: float) -> Column:
     """Index of the grid cell of width ``cell_deg`` holding ``coord``."""
     return F.floor(coord / F.lit(cell_deg))

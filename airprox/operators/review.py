@@ -144,10 +144,13 @@ def long_runs(encounters: DataFrame, gap_s: int = 60, least_s: int = 300) -> Dat
     return roots.join(lasting, [*pair, "root"], "left_semi").select(*pair, "bucket")
 
 
-def triage(encounters: DataFrame, reports: DataFrame, positions: DataFrame, gap_s: int = 60) -> DataFrame:
+def triage(
+    encounters: DataFrame, reports: DataFrame, positions: DataFrame, gap_s: int = 60, details: tuple[str, ...] = ()
+) -> DataFrame:
     """Every encounter with the ``reasons`` to take it for an artefact or for
     intended company, in fixed order: ``shared_address``, ``jump``,
-    ``same_aircraft``, ``together``. None for a real close call."""
+    ``same_aircraft``, ``together``. None for a real close call. ``details``
+    names further encounter columns to return."""
     shared = duplicate_addresses(reports).select(snapshot_ts_of(F.col("source_file")).alias("snapshot_ts"), "icao")
     found = encounters = materialize(encounters)
     for name, marks in (("shared_address", shared.distinct()), ("jump", jumps(positions))):
@@ -175,6 +178,6 @@ def triage(encounters: DataFrame, reports: DataFrame, positions: DataFrame, gap_
         F.when(F.col("together"), "together"),
     )
     return found.select(
-        "snapshot_ts", "pos_time", "icao_a", "icao_b", "distance_km", "alt_diff_ft", "event_date",
+        "snapshot_ts", "pos_time", "icao_a", "icao_b", "distance_km", "alt_diff_ft", "event_date", *details,
         F.filter(reasons, lambda x: x.isNotNull()).alias("reasons"),
     )

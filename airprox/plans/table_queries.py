@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airprox.operators import archive as arc
 from airprox.operators import feed as fd
-from airprox.operators import approaches, prediction, present, review, summaries, tracks
+from airprox.operators import approaches, density, incidents, nearest, prediction, present, review, summaries, tracks, trios
 from airprox.operators.graph import materialize
 from airprox.operators.positions import clean_positions, complete_reports, decode_trails, first_point_per_second, validate_reports
 from airprox.operators.proximity import airport_matches as match_airports
@@ -231,6 +231,13 @@ def airspace_density(spark: SparkSession, root: str) -> DataFrame:
     return tracks.airspace_density(clean_positions_table(spark, root))
 
 
+def adaptive_density_map(spark: SparkSession, root: str, max_positions: int = 1000) -> DataFrame:
+    """Traffic in cells that divide where it is dense: detail over busy areas,
+    coarse cells over empty ones."""
+    points = decode_trails(complete_reports(reports(spark, root))).withColumn("icao", F.upper("icao"))
+    return density.adaptive_density(tracks.track_points(points), max_positions)
+
+
 def encounter_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Groups of three or more aircraft linked by encounters in the same file and second."""
     return tracks.encounter_clusters(encounters(spark, root))
@@ -248,6 +255,20 @@ def encounter_triage(spark: SparkSession, root: str, out: str | None = None) ->
     return _stored(found.withColumn("artefact", F.size("reasons") > 0), "artefact", out, "triage").drop("artefact")
 
 
+def incident_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The safety report: real close calls as incidents, gravest first, with
+    both aircraft named and the nearest airport.
+
+    It is stored by severity, by default in a fresh folder under the checkpoint
+    folder, and read back.
+    """
+    reps = reports(spark, root)
+    details = ("lat_a", "lon_a", "reg_a", "reg_b", "callsign_a", "callsign_b")
+    enc = detect_encounters(reps, airports(spark, root))
+    genuine = review.triage(enc, reps, clean_positions_of(reps), details=details).where(F.size("reasons") == 0)
+    return _stored(incidents.incidents(genuine, airports(spark, root)), "severity", out, "incidents")
+
+
 def interpolated_approaches(spark: SparkSession, root: str) -> DataFrame:
     """Pairs that came close between reported seconds, which detection by
     equal seconds misses."""
@@ -470,6 +491,19 @@ def contact_components(spark: SparkSession, root: str) -> DataFrame:
     return arc.contact_components(archive(spark, root))
 
 
+def contact_triangles(spark: SparkSession, root: str) -> DataFrame:
+    """Trios of aircraft that have all met each other, in stored or newly
+    detected encounters, and the seconds in which all three were close."""
+    detected = archive_store.to_archive_layout(encounters(spark, root))
+    columns = ["Icao", "_Icao", "PosTime", "Distance"]
+    return trios.contact_triangles(archive(spark, root).select(*columns).unionByName(detected.select(*columns)))
+
+
+def nearest_airports(spark: SparkSession, root: str) -> DataFrame:
+    """The three airports nearest to each stored encounter, at any distance."""
+    return nearest.nearest_airports(archive(spark, root), airports(spark, root))
+
+
 def approx_distinct_aircraft_daily(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct aircraft per day, from a HyperLogLog sketch."""
     return arc.approx_distinct_aircraft_daily(archive(spark, root))

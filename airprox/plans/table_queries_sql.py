@@ -642,7 +642,6 @@ SELECT lo AS icao_low, hi AS icao_high, count(*) AS seconds, min(s.pos_time) AS
        arg_min(gap, (round(km, 6), s.pos_time)) AS alt_diff_ft, count(known.pos_time) AS reported_seconds
 FROM s LEFT JOIN known USING (lo, hi, pos_time) GROUP BY lo, hi"""
 
-# Job name -> reference SQL.
 PREDICTED_CONFLICTS_SQL = "WITH " + _detection() + f""",
 enc AS (WITH {_detection(per_file=False)} {_encounters_select(per_file=False)}),
 states AS (
@@ -669,6 +668,70 @@ SELECT snapshot_ts, icao_low, icao_high, count(*) AS seconds, min(t) AS first_ti
 FROM ahead p WHERE km < 1.0::DOUBLE AND NOT EXISTS (SELECT 1 FROM usable_airports ap WHERE {_near()})
 GROUP BY snapshot_ts, icao_low, icao_high"""
 
+INCIDENT_REPORT_SQL = f"""
+WITH triage AS ({ENCOUNTER_TRIAGE_SQL}), enc AS ({ENCOUNTERS_SQL}),
+genuine AS (
+  SELECT least(upper(icao_a), upper(icao_b)) AS lo, greatest(upper(icao_a), upper(icao_b)) AS hi, upper(icao_a) = lo AS a_low,
+         coalesce(nullif(callsign_a, ''), reg_a) AS name_a, coalesce(nullif(callsign_b, ''), reg_b) AS name_b,
+         pos_time AS t, (round(distance_km, 6), pos_time, snapshot_ts, lat_a, lon_a) AS nearness,
+         CASE WHEN distance_km < 0.25 AND alt_diff_ft < 250 THEN 1 WHEN distance_km < 0.5 AND alt_diff_ft < 500 THEN 2 ELSE 3 END AS grade,
+         distance_km, alt_diff_ft, lat_a, lon_a
+  FROM enc SEMI JOIN (SELECT * FROM triage WHERE len(reasons) = 0) USING (snapshot_ts, pos_time, icao_a, icao_b)),
+numbered AS (SELECT *, sum(fresh) OVER (PARTITION BY lo, hi ORDER BY t) AS run FROM (
+  SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY lo, hi ORDER BY t) <= 60 THEN 0 ELSE 1 END AS fresh FROM genuine)),
+incident AS (
+  SELECT lo, hi, min(t) AS start_time, max(t) AS end_time, count(DISTINCT t) AS seconds, min(grade) AS grade,
+         arg_min({{'low': CASE WHEN a_low THEN name_a ELSE name_b END, 'high': CASE WHEN a_low THEN name_b ELSE name_a END,
+                   't': t, 'km': distance_km, 'gap': alt_diff_ft, 'lat': lat_a, 'lon': lon_a}}, nearness) AS c
+  FROM numbered GROUP BY lo, hi, run)
+SELECT row_number() OVER (ORDER BY grade, round(c.km, 6), start_time, lo, hi) AS rank, lo AS icao_low, hi AS icao_high,
+       c.low AS label_low, c.high AS label_high, start_time, end_time, seconds,
+       ['high', 'medium', 'low'][grade] AS severity, c.t AS closest_time, c.km AS closest_km, c.gap AS alt_diff_ft,
+       c.lat AS lat, c.lon AS lon,
+       (SELECT arg_min(ident, (round({_haversine('c.lat', 'c.lon', 'ap.lat', 'ap.lon')}, 6), airport_id))
+        FROM airports ap WHERE isfinite(ap.lat) AND isfinite(ap.lon)) AS nearest_ident
+FROM incident"""
+
+NEAREST_AIRPORTS_SQL = f"""
+WITH points AS (SELECT DISTINCT Icao AS icao_a, _Icao AS icao_b, PosTime AS pos_time, Lat AS lat_a, "Long" AS lon_a
+                FROM encounter_archive WHERE isfinite(Lat) AND isfinite("Long")),
+places AS (SELECT lat, lon, min(airport_id) AS airport_id, arg_min(ident, airport_id) AS ident
+           FROM airports WHERE isfinite(lat) AND isfinite(lon) GROUP BY lat, lon),
+measured AS (SELECT *, {_haversine('lat_a', 'lon_a', 'lat', 'lon')} AS distance_km FROM points, places)
+SELECT icao_a, icao_b, pos_time, lat_a, lon_a,
+       row_number() OVER (PARTITION BY icao_a, icao_b, pos_time, lat_a, lon_a ORDER BY round(distance_km, 6), airport_id) AS rank,
+       airport_id, ident, distance_km
+FROM measured QUALIFY rank <= 3"""
+
+CONTACT_TRIANGLES_SQL = "WITH " + _detection() + f""",
+every AS (SELECT Icao AS a, _Icao AS b, PosTime AS t, Distance AS km FROM encounter_archive
+         UNION ALL SELECT icao_a, icao_b, pos_time, distance_km FROM ({_encounters_select()})),
+met AS (SELECT least(upper(a), upper(b)) AS lo, greatest(upper(a), upper(b)) AS hi, t, km FROM every WHERE upper(a) <> upper(b)),
+pair AS (SELECT lo, hi, min(t) AS first_time, min(km) AS km, list(DISTINCT t) AS times FROM met GROUP BY lo, hi)
+SELECT x.lo AS icao_1, x.hi AS icao_2, y.hi AS icao_3,
+       greatest(x.first_time, y.first_time, z.first_time) AS complete_time,
+       len(list_intersect(list_intersect(x.times, y.times), z.times)) AS common_seconds,
+       least(x.km, y.km, z.km) AS min_distance_km
+FROM pair x JOIN pair y ON x.lo = y.lo AND x.hi < y.hi JOIN pair z ON z.lo = x.hi AND z.hi = y.hi"""
+
+ADAPTIVE_DENSITY_MAP_SQL = "WITH " + ",".join([_reports_cte(), _points_cte()]) + """,
+track AS (SELECT * FROM (
+    SELECT upper(icao) AS icao, reg, lat, lon, alt,
+           row_number() OVER (PARTITION BY upper(icao), pos_time ORDER BY snapshot_ts, report_idx, point_idx) AS rn
+    FROM trail_points WHERE icao IS NOT NULL AND pos_time IS NOT NULL)
+  WHERE rn = 1 AND reg IS NOT NULL AND isfinite(lat) AND isfinite(lon) AND alt > 500),
+sizes AS (SELECT CAST(k AS INTEGER) AS level, 16.0::DOUBLE / pow(2, k) AS size_deg FROM range(0, 11) r(k)),
+cells AS (
+  SELECT level, size_deg, CAST(floor(lat / size_deg) AS INTEGER) AS cell_lat, CAST(floor(lon / size_deg) AS INTEGER) AS cell_lon,
+         count(*) AS positions, count(DISTINCT icao) AS aircraft
+  FROM track, sizes GROUP BY ALL)
+SELECT level, cell_lat, cell_lon, size_deg, cell_lat * size_deg AS south, cell_lon * size_deg AS west, positions, aircraft
+FROM cells c
+WHERE (positions <= 1000 OR level = 10)
+  AND (level = 0 OR EXISTS (SELECT 1 FROM cells p WHERE p.level = c.level - 1 AND p.positions > 1000
+       AND p.cell_lat = floor(c.cell_lat / 2.0) AND p.cell_lon = floor(c.cell_lon / 2.0)))"""
+
+# Job name -> reference SQL.
 REFERENCE_SQL = {
     "report_validation": REPORT_VALIDATION_SQL,
     "trail_points": TRAIL_POINTS_SQL,
@@ -687,6 +750,10 @@ REFERENCE_SQL = {
     "pair_full_track": PAIR_FULL_TRACK_SQL,
     "encounter_rate_by_cell": ENCOUNTER_RATE_BY_CELL_SQL,
     "airspace_density": AIRSPACE_DENSITY_SQL,
+    "adaptive_density_map": ADAPTIVE_DENSITY_MAP_SQL,
+    "contact_triangles": CONTACT_TRIANGLES_SQL,
+    "incident_report": INCIDENT_REPORT_SQL,
+    "nearest_airports": NEAREST_AIRPORTS_SQL,
     "predicted_conflicts": PREDICTED_CONFLICTS_SQL,
     "file_minutes": FILE_MINUTES_SQL,
     "trail_quality": TRAIL_QUALITY_SQL,
