@@ -19,10 +19,9 @@ from airprox.functions.geo import finite, haversine_km
 from airprox.operators.graph import materialize
 from airprox.operators.joins import broadcast_if_small
 
-# A cube holds 10 x 10 x 10 cubes of the next depth; those of the last are
-# 13 km wide. The first is a little wider than the sphere.
-DEPTH = 3
-SPLIT = 10
+# Cubes along each edge of a box a little wider than the sphere, from the
+# largest cubes to the smallest, which are 13 km wide.
+CUBES = (4, 20, 100, 1000)
 SPAN = 2.01
 # Added to every reach, so that rounding never loses a place: 6 m.
 SLACK = 1e-6
@@ -41,26 +40,28 @@ def _cube(numbers: list[Column]) -> Column:
 
 def _cube_of(lat: Column, lon: Column) -> Column:
     """The smallest cube around a position; null if that is not finite."""
-    side = SPAN / SPLIT**DEPTH
+    side = SPAN / CUBES[-1]
     return F.when(finite(lat) & finite(lon), _cube([(v + 1) / side for v in _on_sphere(lat, lon)]))
 
 
-def _outer(cube: str, steps: int) -> Column:
-    """The cube ``steps`` sizes up that holds ``cube``."""
-    return _cube([F.col(f"{cube}.{c}") / SPLIT**steps for c in "xyz"])
+def _outer(cube: str, times: int) -> Column:
+    """The cube ``times`` as wide that holds ``cube``."""
+    return _cube([F.col(f"{cube}.{c}") / times for c in "xyz"])
 
 
 def _places_by_cube(cubes: DataFrame, places: DataFrame, k: int) -> DataFrame:
     """For each smallest cube (``cube``) the places that can be among the
     ``k`` nearest to a point in it, as (cube, place) rows."""
-    found = places.withColumn("cube", F.struct(*(F.lit(0).cast("long").alias(c) for c in "xyz")))
+    largest = range(CUBES[0])
+    found = places.withColumn(
+        "cube",
+        F.explode(F.array(*(_cube([F.lit(x), F.lit(y), F.lit(z)]) for x in largest for y in largest for z in largest))),
+    )
     spot = _on_sphere(F.col("lat"), F.col("lon"))
-    for depth in range(1, DEPTH + 1):
-        side = SPAN / SPLIT**depth
-        inner = cubes.select(_outer("cube", DEPTH - depth).alias("inner")).distinct()
-        inner = inner.withColumn("cube", _outer("inner", 1))
-        if depth == 1:
-            inner = F.broadcast(inner)  # at most 1,000 cubes
+    for outer, count in zip((CUBES[0], *CUBES), CUBES):
+        side = SPAN / count
+        inner = cubes.select(_outer("cube", CUBES[-1] // count).alias("inner")).distinct()
+        inner = inner.withColumn("cube", _outer("inner", count // outer))
         centre = [(F.col(f"inner.{c}") + 0.5) * side - 1 for c in "xyz"]
         gap = F.sqrt(sum((F.pow(a - b, 2) for a, b in zip(spot, centre)), F.lit(0.0)))
         # A point lies within half a diagonal of the centre, so its distance to

@@ -8,6 +8,7 @@ pair or term lookups default to the busiest pair found in the data itself.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from airprox.operators.proximity import airport_matches as match_airports
 from airprox.operators.proximity import candidate_pairs as pair_candidates
 from airprox.operators.proximity import close_pairs as measure_pairs
 from airprox.operators.proximity import airport_exclusions, near_airports
-from airprox.plans import archive_store, area_store
+from airprox.plans import archive_store, area_store, period_store
 from airprox.plans.detection import close_pairs_of, detect_encounters, detect_from_positions
 from airprox.operators.positions import positions as clean_positions_of
 from airprox.schemas import POSITION_COLUMNS
@@ -509,6 +510,16 @@ def approx_distinct_aircraft_daily(spark: SparkSession, root: str) -> DataFrame:
     return arc.approx_distinct_aircraft_daily(archive(spark, root))
 
 
+def aircraft_any_period(
+    spark: SparkSession, root: str, periods: list[tuple[dt.date, dt.date]] | None = None, out: str | None = None
+) -> DataFrame:
+    """Approximate distinct aircraft in any range of dates, from one stored
+    sketch per date (by default in a fresh folder under the checkpoint folder)."""
+    path = out or f"{checkpoint_dir(spark).rstrip('/')}/sketches/{uuid.uuid4().hex[:8]}"
+    period_store.store_daily_sketches(archive(spark, root), path)
+    return period_store.distinct_aircraft(spark, path, periods)
+
+
 def approx_distance_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distance quantiles per day, from a quantile sketch."""
     return arc.approx_distance_quantiles(archive(spark, root))
