@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airprox.operators import archive as arc
 from airprox.operators import feed as fd
-from airprox.operators import approaches, density, incidents, nearest, prediction, present, review, summaries, tracks, trios
+from airprox.operators import approaches, density, flights as fl, incidents, nearest, prediction, present, review, summaries, tracks, trios
 from airprox.operators.graph import materialize
 from airprox.operators.positions import clean_positions, complete_reports, decode_trails, first_point_per_second, validate_reports
 from airprox.operators.proximity import airport_matches as match_airports
@@ -232,6 +232,14 @@ def airspace_density(spark: SparkSession, root: str) -> DataFrame:
     return tracks.airspace_density(clean_positions_table(spark, root))
 
 
+def flights(spark: SparkSession, root: str) -> DataFrame:
+    """Flights rebuilt from positions: where they began and ended, how far
+    they went, and how long each was close to other aircraft."""
+    reps = reports(spark, root)
+    positions = fl.flight_positions(clean_positions_of(reps), reps)
+    return fl.flights(positions, airports(spark, root), encounters_global_scope(spark, root))
+
+
 def adaptive_density_map(spark: SparkSession, root: str, max_positions: int = 1000) -> DataFrame:
     """Traffic in cells that divide where it is dense: detail over busy areas,
     coarse cells over empty ones."""

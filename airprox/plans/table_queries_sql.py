@@ -692,6 +692,37 @@ SELECT row_number() OVER (ORDER BY grade, round(c.km, 6), start_time, lo, hi) AS
         FROM airports ap WHERE isfinite(ap.lat) AND isfinite(ap.lon)) AS nearest_ident
 FROM incident"""
 
+def _field_at(t: str) -> str:
+    """The nearest airport around a flight's position at time ``t``."""
+    km = _haversine("p.lat_a", "p.lon_a", "ap.airport_lat", "ap.airport_lon")
+    return (
+        f"(SELECT arg_min(ap.ident, ({km}, ap.airport_id)) FROM usable_airports ap, place p "
+        f"WHERE p.icao = f.icao AND p.t = f.{t} AND {_near()})"
+    )
+
+
+FLIGHTS_SQL = "WITH " + _detection() + f""",
+enc AS (WITH {_detection(per_file=False)} {_encounters_select(per_file=False)}),
+close AS (SELECT DISTINCT upper(unnest([icao_a, icao_b])) AS icao, pos_time AS t FROM enc),
+shared AS (SELECT snapshot_ts, icao FROM reports WHERE icao IS NOT NULL
+           GROUP BY source_file, snapshot_ts, icao HAVING count(*) >= 2),
+place AS (
+  SELECT upper(icao) AS icao, pos_time AS t, lat AS lat_a, lon AS lon_a, alt AS alt_a
+  FROM clean_positions c WHERE NOT EXISTS (SELECT 1 FROM shared s WHERE s.snapshot_ts = c.snapshot_ts AND s.icao = c.icao)
+  QUALIFY row_number() OVER (PARTITION BY upper(icao), pos_time ORDER BY snapshot_ts, report_idx, point_idx) = 1),
+step AS (
+  SELECT *, coalesce(t - lag(t) OVER w <= 600, FALSE) AS same,
+         {_haversine('lag(lat_a) OVER w', 'lag(lon_a) OVER w', 'lat_a', 'lon_a')} AS km
+  FROM place WINDOW w AS (PARTITION BY icao ORDER BY t)),
+numbered AS (SELECT *, count(*) FILTER (NOT same) OVER (PARTITION BY icao ORDER BY t) AS flight FROM step),
+f AS (
+  SELECT icao, min(t) AS start_time, max(t) AS end_time, count(*) AS positions,
+         coalesce(sum(km) FILTER (same), 0) AS distance_km, max(alt_a) AS max_alt
+  FROM numbered GROUP BY icao, flight)
+SELECT *, {_field_at('start_time')} AS departed, {_field_at('end_time')} AS arrived,
+       (SELECT count(*) FROM close c WHERE c.icao = f.icao AND c.t BETWEEN f.start_time AND f.end_time) AS encounter_seconds
+FROM f"""
+
 NEAREST_AIRPORTS_SQL = f"""
 WITH points AS (SELECT DISTINCT Icao AS icao_a, _Icao AS icao_b, PosTime AS pos_time, Lat AS lat_a, "Long" AS lon_a
                 FROM encounter_archive WHERE isfinite(Lat) AND isfinite("Long")),
@@ -752,6 +783,7 @@ REFERENCE_SQL = {
     "airspace_density": AIRSPACE_DENSITY_SQL,
     "adaptive_density_map": ADAPTIVE_DENSITY_MAP_SQL,
     "contact_triangles": CONTACT_TRIANGLES_SQL,
+    "flights": FLIGHTS_SQL,
     "incident_report": INCIDENT_REPORT_SQL,
     "nearest_airports": NEAREST_AIRPORTS_SQL,
     "predicted_conflicts": PREDICTED_CONFLICTS_SQL,
