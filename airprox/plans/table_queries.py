@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airprox.operators import archive as arc
 from airprox.operators import feed as fd
-from airprox.operators import approaches, density, flights as fl, incidents, nearest, prediction, present, review, summaries, tracks, trios
+from airprox.operators import approaches, density, flights as fl, incidents, nearest, prediction, present, review, simplification, summaries, tracks, trios
 from airprox.operators.graph import materialize
 from airprox.operators.positions import clean_positions, complete_reports, decode_trails, first_point_per_second, validate_reports
 from airprox.operators.proximity import airport_matches as match_airports
@@ -240,6 +240,13 @@ def flights(spark: SparkSession, root: str) -> DataFrame:
     return fl.flights(positions, airports(spark, root), encounters_global_scope(spark, root))
 
 
+def simplified_tracks(spark: SparkSession, root: str, max_km: float = 0.05) -> DataFrame:
+    """Every aircraft's track in the few positions that still place it within
+    ``max_km`` at each reported second, for maps and storage."""
+    points = decode_trails(complete_reports(reports(spark, root))).withColumn("icao", F.upper("icao"))
+    return simplification.simplified_tracks(points, max_km)
+
+
 def adaptive_density_map(spark: SparkSession, root: str, max_positions: int = 1000) -> DataFrame:
     """Traffic in cells that divide where it is dense: detail over busy areas,
     coarse cells over empty ones."""
