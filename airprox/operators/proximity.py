@@ -163,14 +163,26 @@ def away_from_airports(
     return _airport_join(pairs, airports, "left_anti", box_deg, max_height_ft).select(*pairs.columns)
 
 
-def beside_airports(
+def beside_airport(
     pairs: DataFrame,
     airports: DataFrame,
     box_deg: float = DEFAULT.airport_box_deg,
     max_height_ft: float = DEFAULT.airport_max_height_ft,
 ) -> DataFrame:
-    """The pairs that :func:`away_from_airports` leaves out."""
-    return _airport_join(pairs, airports, "left_semi", box_deg, max_height_ft).select(*pairs.columns)
+    """Every pair with ``beside_airport``: whether :func:`away_from_airports`
+    would leave it out. A cell's airports come as one row, so pairs stay single."""
+    expanded, cell = _airport_cells(airports, box_deg)
+    fields = F.collect_list(F.struct("airport_lat", "airport_lon", "airport_elevation")).alias("_fields")
+    cells = broadcast_if_small(expanded.groupBy("acy", "acx").agg(fields))
+    keyed = pairs.withColumns({"acy": grid_cell(F.col("lat_a"), cell), "acx": grid_cell(F.col("lon_a"), cell)})
+    near = F.exists(
+        "_fields",
+        lambda f: (F.abs(F.col("lat_a") - f["airport_lat"]) <= box_deg)
+        & (F.abs(F.col("lon_a") - f["airport_lon"]) <= box_deg)
+        & (F.col("alt_a") - f["airport_elevation"] <= max_height_ft),
+    )
+    joined = keyed.join(cells, ["acy", "acx"], "left")
+    return joined.select(*pairs.columns, F.coalesce(near, F.lit(False)).alias("beside_airport"))
 
 
 def near_airports(

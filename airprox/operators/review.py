@@ -13,7 +13,7 @@ from airprox.functions.timefmt import snapshot_ts_of, utc_date
 from airprox.operators.archive import episode_roots
 from airprox.operators.feed import duplicate_addresses
 from airprox.operators.graph import connected_components, materialize
-from airprox.operators.proximity import away_from_airports, beside_airports
+from airprox.operators.proximity import beside_airport
 from airprox.schemas import ARCHIVE_COLUMNS
 
 SEVERITIES = ("high", "medium", "low")
@@ -68,13 +68,14 @@ def restated(archive: DataFrame, airports: DataFrame, limits: Thresholds = DEFAU
         "far": F.col("Distance") < limits.max_distance_km,
     }
     broken = F.array(*(F.when(~F.coalesce(rule, F.lit(False)), F.lit(name)) for name, rule in rules.items()))
-    checked = rows.withColumn("problems", F.filter(broken, lambda x: x.isNotNull()))
-    checked = materialize(checked.withColumn("event_date", utc_date(F.col("PosTime"))))
-    sides = checked.withColumns({"lat_a": F.col("Lat"), "lon_a": F.col("Long"), "alt_a": F.col("Alt")})
-    near = beside_airports(sides, airports, limits.airport_box_deg, limits.airport_max_height_ft)
-    away = away_from_airports(sides, airports, limits.airport_box_deg, limits.airport_max_height_ft)
-    near = near.withColumn("problems", F.array_append("problems", F.lit("airport")))
-    return away.unionByName(near).drop("lat_a", "lon_a", "alt_a")
+    sides = rows.withColumns({"lat_a": F.col("Lat"), "lon_a": F.col("Long"), "alt_a": F.col("Alt"), "broken": broken})
+    checked = beside_airport(sides, airports, limits.airport_box_deg, limits.airport_max_height_ft)
+    problems = F.array_append("broken", F.when(F.col("beside_airport"), "airport"))
+    return checked.select(
+        *(F.col(f"`{c}`") for c in ARCHIVE_COLUMNS),
+        F.filter(problems, lambda x: x.isNotNull()).alias("problems"),
+        utc_date(F.col("PosTime")).alias("event_date"),
+    )
 
 
 def hotspots(archive: DataFrame, min_pairs: int = 2) -> DataFrame:

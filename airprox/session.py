@@ -19,11 +19,6 @@ RECOMMENDED_CONF = {
     # Points hash-partitioned by second already serve the grid self-join,
     # whose keys extend those columns; do not shuffle them again.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    # Streaming state (delivery dedup keys) lives in RocksDB on local disk
-    # rather than in executor memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
