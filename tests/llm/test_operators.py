@@ -498,6 +498,22 @@ def test_search_against_all_pairs(spark):
     assert vector_search.top_k(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_search_scores_are_exact_for_large_components(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-(2**23), 2**23, size=(60, 16)) * rng.choice([1, 64], size=(60, 1))
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
+    whole = [[int(64 * x) for x in v] for _, v in rows]  # Python's whole numbers have no limit
+    found = defaultdict(list)
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    for r in vector_search.top_k(table, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
+        found[r["query_id"]].append((r["vec_id"], r["score"]))
+    largest = 2**63 - 1
+    for q in (0, 20, 40):
+        scores = [(max(-largest, min(largest, sum(a * b for a, b in zip(whole[q], v)))), i) for i, v in enumerate(whole)]
+        best = sorted((-score, i) for score, i in scores if i != q)[:20]
+        assert found[q] == [(i, -score) for score, i in best]
+
+
 def test_cover_tree_covers_and_prunes():
     rng = np.random.default_rng(6)
     points = np.repeat(rng.normal(size=(12, 4)) * 50, 200, axis=0) + rng.normal(size=(2400, 4))
