@@ -1,26 +1,28 @@
-"""Pairing positions: the grid band self-join, separation and airport vicinity.
+"""Pairing positions: the sweep over each second, separation and airport vicinity.
 
 The pairing predicate has only the time as an equality; every other test
-is a band. Comparing all aircraft of one second is quadratic, so both sides
-get grid cells slightly larger than the band and the join is an equi-join on
-(time keys, cell) followed by the exact original predicate.
+is a band. Comparing all aircraft of one second is quadratic, so the aircraft
+of a second and strip of longitude are put in order of latitude and each is
+compared with those just north of it. This needs no other shuffle than the one
+that brings a second together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airprox.config import DEFAULT
 from airprox.functions.geo import band_cell_width, grid_cell, haversine_km
 from airprox.functions.timefmt import utc_date
 from airprox.operators.joins import broadcast_if_small
-from airprox.schemas import CLOSE_PAIR_COLUMNS, PAIR_COLUMNS, SIDE_COLUMNS
+from airprox.schemas import CLOSE_PAIR_COLUMNS, SIDE_COLUMNS
 from airprox.sources.airports import usable_airports
 
 
-def _side(df: DataFrame, suffix: str, keys: list[str]) -> DataFrame:
-    return df.select(*keys, *[F.col(c).alias(f"{c}_{suffix}") for c in SIDE_COLUMNS if c in df.columns])
+#: Width of a longitude strip in bands: wider strips copy fewer positions to
+#: two strips, narrower ones compare fewer.
+STRIP_BANDS = 8
 
 
 def candidate_pairs(
@@ -28,50 +30,46 @@ def candidate_pairs(
     box_deg: float = DEFAULT.box_deg,
     max_alt_diff_ft: int = DEFAULT.max_alt_diff_ft,
     per_file: bool = True,
+    within: list[str] | None = None,
 ) -> DataFrame:
     """Pairs of different aircraft in the same second within the box.
 
     Side a is the more southerly aircraft (strict), so each unordered pair
     appears once and pairs at equal latitude are absent. The box and
     altitude tests are exactly ``|a - b| <= box`` and ``|alt_a - alt_b| <
-    limit`` in double precision. Side b sits in one cell; side a is copied to
-    the six cells north of and beside its own, since b is never further
-    south. Each b row lives in one cell, so no pair can appear twice. Of the
-    identity and state fields, those that ``positions`` has are carried along.
+    limit`` in double precision. A position stands in every longitude strip
+    that its band touches, but is side a in its own strip only, so no pair can
+    appear twice. Of the identity and state fields, those that ``positions``
+    has are carried along.
+
+    Positions partitioned by their second (see ``by_second``) or by columns
+    that it determines, named in ``within``, are not shuffled again.
     """
     keys = ["snapshot_ts", "pos_time"] if per_file else ["pos_time"]
-    cell = band_cell_width(box_deg)
-    a = _side(positions, "a", keys).select(
-        "*",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        (grid_cell(F.col("lat_a"), cell) + dy).alias("cy"),
-                        (grid_cell(F.col("lon_a"), cell) + dx).alias("cx"),
-                    )
-                    for dy in (0, 1)
-                    for dx in (-1, 0, 1)
-                ]
-            )
-        ).alias("_cell"),
-    ).select("*", F.col("_cell.cy").alias("cy"), F.col("_cell.cx").alias("cx")).drop("_cell")
-    b = _side(positions, "b", keys).select(
-        "*", grid_cell(F.col("lat_b"), cell).alias("cy"), grid_cell(F.col("lon_b"), cell).alias("cx")
+    band = band_cell_width(box_deg)
+    strip = lambda lon: grid_cell(lon, band * STRIP_BANDS)
+    lon = F.col("lon")
+    placed = positions.where(" AND ".join(f"{c} IS NOT NULL" for c in [*keys, "lat", "lon"])).select(
+        *keys,
+        *(within or []),
+        F.struct(*[c for c in SIDE_COLUMNS if c in positions.columns]).alias("a"),
+        grid_cell(F.col("lat"), band).alias("row"),
+        strip(lon).alias("own"),
+        F.explode(F.array_distinct(F.array(strip(lon), strip(lon - band), strip(lon + band)))).alias("strip"),
     )
-    cond = (
-        (F.abs(F.col("lat_a") - F.col("lat_b")) <= F.lit(box_deg))
-        & (F.abs(F.col("lon_a") - F.col("lon_b")) <= F.lit(box_deg))
-        & (F.abs(F.col("alt_a") - F.col("alt_b")) < F.lit(max_alt_diff_ft))
-        & (F.col("lat_a") < F.col("lat_b"))
-        & (F.col("icao_a") != F.col("icao_b"))
+    # Whoever is at most a band further north is in the same row or the next.
+    north = Window.partitionBy(*(within or []), *keys, "strip").orderBy("row").rangeBetween(0, 1)
+    beside = placed.withColumn("near", F.collect_list("a").over(north)).where("strip = own AND size(near) > 1")
+    a, b = F.col("a"), F.col("b")
+    joined = beside.select(*keys, "a", F.explode("near").alias("b")).where(
+        (F.abs(a["lat"] - b["lat"]) <= F.lit(box_deg))
+        & (F.abs(a["lon"] - b["lon"]) <= F.lit(box_deg))
+        & (F.abs(a["alt"] - b["alt"]) < F.lit(max_alt_diff_ft))
+        & (a["lat"] < b["lat"])
+        & (a["icao"] != b["icao"])
     )
-    # Positions grow many times over their input files, so size estimates
-    # taken from the scan are far too low; never let the planner broadcast
-    # this side on such an estimate.
-    joined = a.hint("shuffle_merge").join(b, [*keys, "cy", "cx"], "inner").where(cond)
-    cols = [c for c in PAIR_COLUMNS if c in keys or c in joined.columns and c != "snapshot_ts"]
-    return joined.select(*cols)
+    sides = [F.col(side)[c].alias(f"{c}_{side}") for side in "ab" for c in SIDE_COLUMNS if c in positions.columns]
+    return joined.select(*keys, *sides)
 
 
 def close_pairs(candidates: DataFrame, max_distance_km: float = DEFAULT.max_distance_km) -> DataFrame:

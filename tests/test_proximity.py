@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from airprox.operators.positions import by_second
 from airprox.operators.proximity import airport_matches, away_from_airports, candidate_pairs, close_pairs, near_airports
 from airprox.plans.detection import detect_encounters
 
@@ -103,6 +104,18 @@ def test_grid_join_equals_brute_force(spark):
     assert len(brute) > 100
 
 
+def test_pairing_shuffles_positions_once(spark):
+    setting = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")  # Spark's default
+    try:
+        pairs = candidate_pairs(by_second(positions(spark, [("A", 10.0, 20.0, 5000), ("B", 10.001, 20.0, 5000)])))
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_airport_rules(spark):
     airports = airports_df(
         spark,
