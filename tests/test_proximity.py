@@ -104,12 +104,14 @@ def test_grid_join_equals_brute_force(spark):
     assert len(brute) > 100
 
 
-def test_pairing_shuffles_positions_once(spark):
+@pytest.mark.parametrize("per_file", [True, False])
+def test_pairing_shuffles_positions_once(spark, per_file):
     setting = "spark.sql.requireAllClusterKeysForCoPartition"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "true")  # Spark's default
     try:
-        pairs = candidate_pairs(by_second(positions(spark, [("A", 10.0, 20.0, 5000), ("B", 10.001, 20.0, 5000)])))
+        pos = positions(spark, [("A", 10.0, 20.0, 5000), ("B", 10.001, 20.0, 5000)])
+        pairs = candidate_pairs(by_second(pos, per_file), per_file=per_file)
         plan = pairs._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set(setting, before)
