@@ -129,7 +129,7 @@ def stage_snapshots(spark: SparkSession, root: str, day: str, staged_path: str)
     """
     parsed = documents(read_day(spark, root, parse_day(day)))
     rows = parsed.select(*parsed.columns[:-1], F.posexplode_outer("acList").alias("report_idx", "r"))
-    rows.write.mode("overwrite").parquet(staged_path)
+    rows.write.mode("overwrite").option("compression", "zstd").parquet(staged_path)
     return spark.read.schema(rows.schema).parquet(staged_path)
 
 
