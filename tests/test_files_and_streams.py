@@ -205,6 +205,16 @@ def test_a_replayed_batch_changes_nothing(spark, workdir):
         assert live.current_encounters(spark, store).count() == 1
 
 
+def test_choosing_deliveries_does_not_shuffle_their_reports(spark):
+    # Too many rows for Spark to see by itself that their deliveries are few.
+    reports = spark.range(2_000_000).selectExpr("id % 3 AS snapshot_ts", "id % 2 AS delivery_us", "id AS report_idx")
+    latest = reports.groupBy("snapshot_ts").agg(F.max("delivery_us").alias("delivery_us"))
+    chosen = live.reports_of(reports, latest)
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert chosen.count() == 1_000_000
+
+
 def test_stream_replaces_redelivered_minutes_and_resumes(spark, workdir):
     arrivals = os.path.join(workdir, "arrivals")
     store = os.path.join(workdir, "store")
